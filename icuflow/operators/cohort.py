@@ -34,7 +34,7 @@ def sample_cohort(cohort: DataFrame, sizes=COHORT_SIZES) -> DataFrame:
 def restrict_to_cohort(df: DataFrame, subjects: DataFrame, column: str = "subject_id") -> DataFrame:
     """Rows of ``df`` whose subject is in ``subjects``, each kept once (a semi join)."""
     ids = subjects.select(F.col("subject_id").alias(column))
-    return df.join(ids, column, "left_semi")
+    return df.join(ids, column, "left_semi").select(*df.columns)
 
 
 def labs_in_first_day(cohort: DataFrame, scored: DataFrame, hours: int = 24) -> DataFrame:
