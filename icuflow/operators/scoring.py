@@ -21,8 +21,11 @@ SCORED_LAB_COLUMNS = [
 ]
 
 
-def score_sofa_labs(clean_labs: DataFrame) -> DataFrame:
-    """One scored row per clean organ-score lab with a labevent_id; repeats kept."""
+def score_sofa_labs(clean_labs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One scored row per clean organ-score lab with a labevent_id; repeats kept.
+
+    ``carry`` names extra columns (such as a record's origin) passed through.
+    """
     return clean_labs.where(F.col("labevent_id").isNotNull()).select(
         "labevent_id",
         "subject_id",
@@ -34,4 +37,5 @@ def score_sofa_labs(clean_labs: DataFrame) -> DataFrame:
         "valueuom",
         "flag",
         sofa_score(F.col("sofa_component"), F.col("valuenum")).alias("sofa_score"),
+        *carry,
     )

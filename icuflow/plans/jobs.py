@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icuflow.operators import alerts, cohort, graph, quality, views
-from icuflow.plans import builds
+from icuflow.plans import builds, loads
 from icuflow.plans.derived import Derived
 from icuflow.sources.bronze import RAW_TABLES, RawTables
 from icuflow.sources.store import TableStore
+from icuflow.streaming import candidates as candidate_streams
+from icuflow.streaming import labs as lab_streams
 
 
 def _d(spark: SparkSession, data_dir: str) -> Derived:
@@ -252,3 +254,18 @@ refresh_star_schema = builds.refresh_star_schema
 export_graph_files = builds.export_graph_files
 build_cohort_graph = builds.build_cohort_graph
 compare_cohort_answers = builds.compare_cohort_answers
+
+
+# Staged lab files
+load_lab_files = loads.load_lab_files
+lab_file_rejects = loads.lab_file_rejects
+lab_file_load_report = loads.lab_file_load_report
+upsert_lab_batch = loads.upsert_lab_batch
+
+
+# Streams
+stream_scored_labs = lab_streams.stream_scored_labs
+stream_alerts = lab_streams.stream_alerts
+stream_infection_gated_alerts = lab_streams.stream_infection_gated_alerts
+stream_sepsis_candidates = candidate_streams.stream_sepsis_candidates
+stream_first_day_sepsis = candidate_streams.stream_first_day_sepsis
