@@ -30,7 +30,8 @@ def upsert_lab_batch(current: DataFrame, batch: DataFrame, order=("arrived_at",
     position) beside the lab columns. Current rows with a null id or an id
     absent from the batch stay unchanged (repeats kept); each batch id
     contributes its latest version once; batch rows with a null id are all
-    added. Merging the same batch again gives the same rows.
+    added. Replaying the merge of the same batch onto the same base gives the
+    same rows, and keyed rows do not change when a batch is merged twice.
     """
     columns = current.columns
     batch_ids = batch.where(F.col("labevent_id").isNotNull()).select("labevent_id").distinct()

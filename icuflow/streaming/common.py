@@ -49,7 +49,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     try:
         return spark.read.parquet(path)
     except AnalysisException:  # the folder does not exist until the first batch lands
-        return spark.createDataFrame([], schema.add(BATCH_ID, T.LongType()))
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())]))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
