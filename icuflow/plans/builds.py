@@ -65,7 +65,7 @@ def write_silver(raw: RawTables, store: TableStore) -> dict[str, DataFrame]:
 
 def build_silver_layer(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Writes the Silver layer and reports (table_name, row_count) of each written table."""
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     tables = write_silver(RawTables(spark, data_dir), store)
     return quality.row_count_report({name: tables[name] for name in SILVER_TABLES}, name_column="table_name")
 
@@ -76,7 +76,7 @@ def build_sepsis_candidates(spark: SparkSession, data_dir: str, store: TableStor
     Writes the seven Silver tables, the scored labs, sofa_stay_summary and
     sepsis_candidates, and returns the stored candidate table.
     """
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     silver = write_silver(RawTables(spark, data_dir), store)
     scored = store.replace(scoring.score_sofa_labs(silver["labevents_sofa_clean"]), GOLD, "sofa_lab_fact")
     worst = summary.worst_component_scores(scored)
@@ -100,7 +100,7 @@ def refresh_star_schema(
     cohort is taken as given from the raw tables. Dimensions are written
     before the fact, which looks its keys up in the stored dimensions.
     """
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     as_of = as_of or run_time()
     raw = RawTables(spark, data_dir)
     labs = store.replace(clean.clean_sofa_labs(raw.labevents), SILVER, "labevents_sofa_clean")
@@ -128,7 +128,7 @@ def export_graph_files(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, derived: Derived | None = None
 ) -> DataFrame:
     """Writes the three graph export files and reports (file_name, line_count) of each."""
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     d = derived or Derived.of(spark, data_dir)
     exports = {
         "icu_cohort.csv": graph.cohort_export(d.icu_cohort),
@@ -148,7 +148,7 @@ def build_cohort_graph(spark: SparkSession, data_dir: str, store: TableStore | N
     writes the duplicate patient and stay ids (which break the graph's node
     keys) as a report beside the graph.
     """
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     d = Derived.of(spark, data_dir)
     export_graph_files(spark, data_dir, store, d)
     files = {name: read_named_csv(spark, store.path(GRAPH, f"export/{name}")) for name in GRAPH_FILES}
@@ -194,7 +194,7 @@ def compare_cohort_answers(spark: SparkSession, data_dir: str, store: TableStore
     when the two sides of a query disagree (they legitimately may: labs
     attach by admission in tables and by nearest stay in the graph).
     """
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     d = Derived.of(spark, data_dir)
     cohorts = store.replace(d.sample_cohort, GOLD, "sample_cohort")
     scored = store.replace(d.scored_labs, GOLD, "sofa_lab_fact")

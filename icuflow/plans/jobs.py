@@ -111,7 +111,7 @@ def infection_gated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renders the latest alerts and writes them to the outbox table for delivery."""
     d = _d(spark, data_dir)
-    store = TableStore.default(spark)
+    store = TableStore.for_input(spark, data_dir)
     payloads = alerts.alert_payloads(alerts.latest_alerts(d.fact_sofa_lab, d.dim_admission))
     return store.replace(payloads, builds.OUTBOX, "alert_payloads")
 

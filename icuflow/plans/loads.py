@@ -53,7 +53,7 @@ def load_staged_lab_files(drops: DataFrame, store: TableStore, pattern: str = la
 
 def load_lab_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Loads the staged lab files of ``data_dir`` and returns every accepted record (16 columns)."""
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     drops = RawTables(spark, data_dir).lab_file_drops
     load_staged_lab_files(drops, store)
     return lab_files.accepted_labs(lab_files.parse_lab_files(drops))
@@ -77,7 +77,7 @@ def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | Non
     The merged table is written as the next version folder
     (``labevents_sofa_clean_merged/version=N``) and never edited in place.
     """
-    store = store or TableStore.default(spark)
+    store = store or TableStore.for_input(spark, data_dir)
     raw = RawTables(spark, data_dir)
     current = clean.clean_sofa_labs(raw.labevents)
     accepted = lab_files.accepted_labs(lab_files.parse_lab_files(raw.lab_file_drops), with_origin=True)

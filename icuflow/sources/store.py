@@ -8,6 +8,8 @@ storage on a cluster (the warehouse folder by default).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,18 @@ class TableStore:
     def default(cls, spark: SparkSession) -> "TableStore":
         return cls(spark, default_output_root(spark))
 
+    @classmethod
+    def for_input(cls, spark: SparkSession, data_dir: str) -> "TableStore":
+        """The store of the layers built from one raw folder.
+
+        Each raw folder gets its own root (named after the folder plus a short
+        hash of its full path), so builds over different inputs never replace
+        each other's tables.
+        """
+        name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:8]
+        return cls(spark, f"{default_output_root(spark)}/{name}-{digest}")
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 

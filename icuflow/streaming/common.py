@@ -67,7 +67,7 @@ class StreamPaths:
     """Output and checkpoint folders of one streaming job over one input folder."""
 
     def __init__(self, spark: SparkSession, job: str, data_dir: str, store: TableStore | None = None, checkpoint: str | None = None):
-        self.store = store or TableStore.default(spark)
+        self.store = store or TableStore.for_input(spark, data_dir)
         key = run_id(job, data_dir)
         self.root = self.store.path("streams", f"{job}/{key}")
         self.checkpoint = checkpoint or f"{checkpoint_root(spark)}/{job}/{key}"
