@@ -108,37 +108,41 @@ def stay_candidates(scored: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def _rank_key():
-    # Smallest distance first, stays without a start last, then the smaller stay_id.
-    return F.when(
-        F.col("stay_id").isNotNull(),
-        F.struct(
-            F.col("distance_minutes").isNull().alias("no_time"),
-            F.col("distance_minutes").alias("distance"),
-            F.col("stay_id").alias("stay_id"),
-            F.col("stay_sk").alias("stay_sk"),
-        ),
-    )
+# Rank of a candidate stay without an intime: after every real distance.
+_NO_TIME_RANK = 2**63 - 1
 
 
 def nearest_stay(scored: DataFrame, stays: DataFrame) -> DataFrame:
     """For each distinct labevent_id, the stay of its admission whose start is closest in minutes.
 
     An as-of join without tolerance, before or after. Ties go to the smaller
-    stay_id; stays with a null intime rank last. The choice is a ``min`` over
-    a struct per labevent_id, an aggregate that Spark combines map-side
-    instead of sorting each lab's candidates in a window.
+    stay_id; stays with a null intime rank last. The choice is two grouped
+    ``min`` aggregates over plain numbers per labevent_id (the best distance,
+    then the smallest stay at that distance), which Spark hashes and
+    combines map-side instead of sorting each lab's candidates; both group
+    by labevent_id, so the candidates are shuffled once.
     """
-    best = (
+    ranked = (
         stay_candidates(scored, stays)
+        .where(F.col("stay_id").isNotNull())
+        .select(
+            "labevent_id",
+            "stay_id",
+            F.coalesce(F.col("distance_minutes"), F.lit(_NO_TIME_RANK)).alias("_rank"),
+        )
+    )
+    best = ranked.groupBy("labevent_id").agg(F.min("_rank").alias("_rank"))
+    chosen = (
+        ranked.join(best, ["labevent_id", "_rank"], "left_semi")
         .groupBy("labevent_id")
-        .agg(F.min(_rank_key()).alias("_best"))
+        .agg(F.min("stay_id").alias("stay_id"), F.min("_rank").alias("_rank"))
     )
-    return best.select(
+    ids = scored.where(F.col("labevent_id").isNotNull()).select("labevent_id").distinct()
+    return ids.join(chosen, "labevent_id", "left").select(
         "labevent_id",
-        F.col("_best.stay_id").alias("stay_id"),
-        F.col("_best.stay_sk").alias("stay_sk"),
-        F.col("_best.distance").cast("bigint").alias("distance_minutes"),
+        "stay_id",
+        surrogate_key(F.col("stay_id")).alias("stay_sk"),
+        F.when(F.col("_rank") != _NO_TIME_RANK, F.col("_rank")).cast("bigint").alias("distance_minutes"),
     )
 
 
