@@ -1,7 +1,8 @@
 """CSV export with a header line and reading CSV back by header name.
 
-Exports quote a field only when it needs it, double inner quotes and write
-null as an empty field; line breaks inside a field are kept inside quotes.
+Exports quote a field only when it needs it, double inner quotes, write
+null as an empty field and keep leading and trailing spaces; line breaks
+inside a field are kept inside quotes.
 Reading back takes every field as text, so values round-trip exactly.
 Spark writes one part file (each with its header) per task, so exports of
 any size are written in parallel.
@@ -16,7 +17,13 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "sep": ","}
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Writes text columns as CSV under ``path`` and returns the export read back."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+    rows.write.mode("overwrite").options(
+        **CSV_OPTIONS,
+        nullValue="",
+        emptyValue='""',
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+    ).csv(path)
     return read_named_csv(rows.sparkSession, path)
 
 

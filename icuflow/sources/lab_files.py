@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from icuflow.functions.times import parse_second_text
-from icuflow.sources.bronze import LABEVENTS_COLUMNS, LABEVENTS_SCHEMA, LABEVENTS_WIDTHS
+from icuflow.sources.bronze import RAW_SCHEMAS, RAW_WIDTHS
+from icuflow.sources.conform import typed_field
 
 # Paths of this load's lab files; misnamed, upper-case and other tables' files do not match.
 LAB_FILE_PATTERN = ".*labevents_part_.*"
@@ -35,10 +35,6 @@ WELL_FORMED_PATTERN = r"^(?:" + _QUOTED + "|" + _PLAIN + r")(?:,(?:" + _QUOTED +
 # One field with the comma before it (a comma is prefixed to the record).
 FIELD_PATTERN = r",(" + _QUOTED + r"|[^,\"]*+)"
 
-_ID_PATTERN = r"^[+-]?[0-9]+$"
-_ID_COLUMNS = {"labevent_id", "subject_id", "hadm_id", "specimen_id", "itemid"}
-
-
 def matches_load_pattern(path: Column, pattern: str = LAB_FILE_PATTERN) -> Column:
     """True when the whole path matches the pattern, case-sensitively."""
     return path.rlike(f"^(?:{pattern})$")
@@ -62,30 +58,15 @@ def _unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
-def _typed(name: str, text: Column) -> tuple[Column, Column]:
-    """(typed value, field ok) of one lab column from its unquoted text."""
-    dtype = LABEVENTS_SCHEMA[name].dataType.simpleString()
-    if name in _ID_COLUMNS:
-        value = F.when(text.rlike(_ID_PATTERN), text.try_cast("bigint"))
-    elif dtype == "double":
-        value = text.try_cast("double")
-    elif dtype == "timestamp_ntz":
-        value = parse_second_text(text)
-    else:
-        value = text
-    ok = text.isNull() | value.isNotNull()
-    if name in LABEVENTS_WIDTHS:
-        ok = ok & (F.coalesce(F.length(text), F.lit(0)) <= LABEVENTS_WIDTHS[name])
-    return value, ok
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Typed lab columns of each record plus ``accepted``; keeps path, arrived_at, record_no, raw.
+def parse_records(records: DataFrame, table: str = "labevents") -> DataFrame:
+    """Typed columns of ``table`` for each record plus ``accepted``; keeps path, arrived_at, record_no, raw.
 
     Fields are unquoted by one lambda over the field array, and typing runs
     in a later projection, so each regular expression is evaluated once per
     record and the generated code stays small.
     """
+    schema, widths = RAW_SCHEMAS[table], RAW_WIDTHS[table]
+    columns = schema.fieldNames()
     raw = F.col("raw")
     fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(FIELD_PATTERN), 1)
     shaped = records.select(
@@ -96,35 +77,45 @@ def parse_records(records: DataFrame) -> DataFrame:
         "record_no",
         "raw",
         F.when(
-            raw.rlike(WELL_FORMED_PATTERN) & (F.size("_fields") == len(LABEVENTS_COLUMNS)),
+            raw.rlike(WELL_FORMED_PATTERN) & (F.size("_fields") == len(columns)),
             F.transform("_fields", _unquote),
         ).alias("_texts"),
     )
     typed = []
     oks = []
-    for i, name in enumerate(LABEVENTS_COLUMNS):
-        value, ok = _typed(name, F.col("_texts")[i])
-        typed.append(value.alias(name))
+    for i, field in enumerate(schema.fields):
+        value, ok = typed_field(F.col("_texts")[i], field.dataType, widths.get(field.name))
+        typed.append(value.alias(field.name))
         oks.append(ok.alias(f"_ok{i}"))
     checked = shaped.select("path", "arrived_at", "record_no", "raw", "_texts", *typed, *oks)
     accepted = F.col("_texts").isNotNull()
-    for i in range(len(LABEVENTS_COLUMNS)):
+    for i in range(len(columns)):
         accepted = accepted & F.col(f"_ok{i}")
     return checked.select(
-        "path", "arrived_at", "record_no", "raw", *LABEVENTS_COLUMNS, F.coalesce(accepted, F.lit(False)).alias("accepted")
+        "path", "arrived_at", "record_no", "raw", *columns, F.coalesce(accepted, F.lit(False)).alias("accepted")
     )
 
 
-def parse_lab_files(drops: DataFrame, pattern: str = LAB_FILE_PATTERN) -> DataFrame:
-    """Every record of every file matching the load pattern, typed and flagged."""
+def parse_staged_files(drops: DataFrame, table: str, pattern: str) -> DataFrame:
+    """Every record of every staged file matching ``pattern``, typed as ``table`` and flagged."""
     files = drops.where(matches_load_pattern(F.col("path"), pattern))
-    return parse_records(split_records(files))
+    return parse_records(split_records(files), table)
+
+
+def parse_lab_files(drops: DataFrame, pattern: str = LAB_FILE_PATTERN) -> DataFrame:
+    """Every record of every lab file matching the load pattern, typed and flagged."""
+    return parse_staged_files(drops, "labevents", pattern)
+
+
+def accepted_rows(parsed: DataFrame, table: str, with_origin: bool = False) -> DataFrame:
+    """Accepted records as rows of ``table``; optionally with path, arrived_at, record_no."""
+    origin = ["path", "arrived_at", "record_no"] if with_origin else []
+    return parsed.where(F.col("accepted")).select(*RAW_SCHEMAS[table].fieldNames(), *origin)
 
 
 def accepted_labs(parsed: DataFrame, with_origin: bool = False) -> DataFrame:
     """Accepted records as lab rows (16 columns); optionally with path, arrived_at, record_no."""
-    origin = ["path", "arrived_at", "record_no"] if with_origin else []
-    return parsed.where(F.col("accepted")).select(*LABEVENTS_COLUMNS, *origin)
+    return accepted_rows(parsed, "labevents", with_origin)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

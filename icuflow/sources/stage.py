@@ -68,3 +68,15 @@ def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw"))
     return good, bad
+
+
+def load_matching_files(spark: SparkSession, stage_dir: str, pattern: str, table: str) -> DataFrame:
+    """Records of the staged files whose full path matches ``pattern``, typed as raw ``table``.
+
+    Returns every record with path, arrived_at, record_no, raw text, the
+    typed columns and ``accepted``; see :mod:`icuflow.sources.lab_files` for
+    the record format and the accept rule.
+    """
+    from icuflow.sources.lab_files import parse_staged_files
+
+    return parse_staged_files(read_staged_files(spark, stage_dir), table, pattern)
