@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.functions.times import within_hours
+from icuflow.operators.skew import salted_join
 
 COHORT_SIZES = (100, 500, 1000, 5000)
 
@@ -41,15 +42,19 @@ def labs_in_first_day(cohort: DataFrame, scored: DataFrame, hours: int = 24) ->
     """Pairs of a cohort row and a scored lab of its admission within ``hours`` after intime.
 
     An interval join: equi join on hadm_id with intime <= charttime <= intime + hours.
+    Admissions holding very many labs are split across tasks.
     """
     c = cohort.where(F.col("intime").isNotNull()).select(
         "subject_id", "stay_id", "intime", F.col("hadm_id").alias("_c_hadm")
     )
     labs = scored.select("hadm_id", "labevent_id", "sofa_component", "charttime", "sofa_score")
-    pairs = c.join(
+    pairs = salted_join(
         labs,
-        (c["_c_hadm"] == labs["hadm_id"]) & within_hours(labs["charttime"], c["intime"], hours),
-        "inner",
+        c,
+        ["hadm_id"],
+        spread_by=["labevent_id", "charttime"],
+        small_keys=["_c_hadm"],
+        condition=within_hours(labs["charttime"], c["intime"], hours),
     )
     return pairs.select("subject_id", "stay_id", "intime", "labevent_id", "sofa_component", "charttime", "sofa_score")
 
@@ -85,7 +90,14 @@ def first_day_sepsis(
     c = cohort.where(F.col("intime").isNotNull()).select("subject_id", "stay_id", "hadm_id", "intime")
     c = c.join(weights, "hadm_id", "inner")
     pt = per_time.withColumnRenamed("hadm_id", "_l_hadm")
-    pairs = c.join(pt, (c["hadm_id"] == pt["_l_hadm"]) & within_hours(pt["charttime"], c["intime"], hours), "inner")
+    pairs = salted_join(
+        pt,
+        c,
+        ["_l_hadm"],
+        spread_by=["charttime"],
+        small_keys=["hadm_id"],
+        condition=within_hours(pt["charttime"], c["intime"], hours),
+    )
     totals = pairs.groupBy("subject_id", "stay_id").agg(
         F.sum(F.col("_score").cast("bigint") * F.col("weight")).alias("total_24hr_sofa")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from icuflow.functions.keys import component_key, surrogate_key, with_audit_times
 from icuflow.functions.times import minute_distance
+from icuflow.operators.skew import salted_join
 
 AUDIT_COLUMNS = ["created_at", "updated_at"]
 
@@ -81,7 +82,8 @@ def stay_candidates(scored: DataFrame, stays: DataFrame) -> DataFrame:
 
     Lab rows are first collapsed to distinct (labevent_id, subject_id,
     hadm_id, charttime), so exact repeats do not widen the join. Labs with
-    no stay keep one row with null stay columns.
+    no stay keep one row with null stay columns. Admissions holding very
+    many labs are split across tasks (see :mod:`icuflow.operators.skew`).
     """
     labs = (
         scored.where(F.col("labevent_id").isNotNull())
@@ -96,7 +98,14 @@ def stay_candidates(scored: DataFrame, stays: DataFrame) -> DataFrame:
         "intime",
         "outtime",
     )
-    pairs = labs.join(st, (labs["subject_id"] == st["_s_subject"]) & (labs["hadm_id"] == st["_s_hadm"]), "left")
+    pairs = salted_join(
+        labs,
+        st,
+        ["subject_id", "hadm_id"],
+        spread_by=["labevent_id", "charttime"],
+        how="left",
+        small_keys=["_s_subject", "_s_hadm"],
+    )
     return pairs.select(
         "labevent_id",
         "charttime",
