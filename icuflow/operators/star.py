@@ -186,12 +186,30 @@ def fact_sofa_lab(
     """One fact row per scored lab with its four dimension keys looked up (left joins).
 
     Each dimension has at most one row per key, so rows never multiply.
+    Patient and admission keys are looked up once per distinct
+    (subject_id, hadm_id) of the labs, a table of admission grain, which is
+    then joined back; the lab-grain rows are shuffled at most twice (by
+    admission and by labevent_id) even when no dimension fits a broadcast.
     """
-    fact = (
-        scored.join(patients.select("subject_id", "patient_sk"), "subject_id", "left")
+    pairs = scored.select("subject_id", "hadm_id").distinct()
+    keyed = (
+        pairs.join(patients.select("subject_id", "patient_sk"), "subject_id", "left")
         .join(admissions.select("hadm_id", "admission_sk"), "hadm_id", "left")
-        .join(nearest.select("labevent_id", "stay_sk"), "labevent_id", "left")
-        .join(components.select("itemid", "sofa_component", "lab_component_sk"), ["itemid", "sofa_component"], "left")
+        .select(
+            F.col("subject_id").alias("_k_subject"),
+            F.col("hadm_id").alias("_k_hadm"),
+            "patient_sk",
+            "admission_sk",
+        )
+    )
+    # Null-safe, so a lab with one null id still finds the keys of its other id.
+    with_keys = scored.join(
+        keyed,
+        scored["subject_id"].eqNullSafe(keyed["_k_subject"]) & scored["hadm_id"].eqNullSafe(keyed["_k_hadm"]),
+        "left",
+    )
+    fact = with_keys.join(nearest.select("labevent_id", "stay_sk"), "labevent_id", "left").join(
+        components.select("itemid", "sofa_component", "lab_component_sk"), ["itemid", "sofa_component"], "left"
     )
     out = fact.select(
         surrogate_key(F.col("labevent_id")).alias("fact_sofa_lab_sk"),

@@ -93,3 +93,18 @@ def test_infection_keywords_match_substrings_only_ignoring_case(spark):
     )
     kept = {r.hadm_id for r in clean.infection_diagnoses(dx).collect()}
     assert kept == {i for i, (_, hit) in enumerate(titles) if hit}
+
+
+def test_fact_keeps_the_patient_key_of_a_lab_without_admission(spark):
+    t = dt.datetime(2100, 1, 1)
+    scored = spark.createDataFrame(
+        [(1, 1, None, 50912, "renal_creatinine", t, 1.0, "mg/dL", None, 0)],
+        "labevent_id bigint, subject_id bigint, hadm_id bigint, itemid bigint, sofa_component string, charttime timestamp_ntz, "
+        "valuenum double, valueuom string, flag string, sofa_score int",
+    )
+    patients = spark.createDataFrame([("pk", 1)], "patient_sk string, subject_id bigint")
+    admissions = spark.createDataFrame([], "admission_sk string, hadm_id bigint")
+    nearest = spark.createDataFrame([], "labevent_id bigint, stay_sk string")
+    components = spark.createDataFrame([], "lab_component_sk string, itemid bigint, sofa_component string")
+    row = star.fact_sofa_lab(scored, patients, admissions, nearest, components, AS_OF).first()
+    assert (row.patient_sk, row.admission_sk, row.stay_sk) == ("pk", None, None)
