@@ -139,3 +139,24 @@ def stream_alerts(spark: SparkSession, data_dir: str, max_files: int | None = No
 def stream_infection_gated_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Runs the infection-gated alert feed over the staged files; returns the whole outbox."""
     return _alert_job(spark, data_dir, "stream_infection_gated_alerts", gated=True, max_files=max_files)
+
+
+def stream_stage_folder(
+    spark: SparkSession,
+    stage_dir: str,
+    store=None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+    continuous: str | None = None,
+):
+    """Scores lab files as they land in a stage folder (plain or gzip CSV files).
+
+    Files are read whole with their path and modification time, then go
+    through the same per-batch parse, scoring and quarantine as the drop
+    table stream. Returns the streaming query; the scored table and the
+    quarantine are under ``StreamPaths(spark, 'stage_scored_labs', stage_dir)``.
+    """
+    from icuflow.sources.stage import stream_staged_files
+
+    paths = StreamPaths(spark, "stage_scored_labs", stage_dir, store, checkpoint)
+    return start_scored_labs(stream_staged_files(spark, stage_dir, max_files), paths, continuous)

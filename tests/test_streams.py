@@ -99,3 +99,21 @@ def test_first_day_stream_equals_batch(spark, tmp_path, source):
     current = candidate_streams.stream_first_day_sepsis(spark, data, max_files=1)
     expected = jobs.first_day_sepsis(spark, source)
     assert rows_of(current, expected.columns) == rows_of(expected, expected.columns)
+
+
+def test_stage_folder_stream_scores_like_the_table(spark, tmp_path, source):
+    from icuflow.streaming.common import StreamPaths
+
+    rows = pq.read_table(f"{source}/lab_file_drops.parquet").to_pylist()
+    stage_dir = tmp_path / "stage"
+    for r in sorted(rows, key=lambda r: (r["arrived_at"], r["path"])):
+        target = stage_dir / r["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(r["body"], newline="")
+        time.sleep(0.02)
+    lab_streams.stream_stage_folder(spark, str(stage_dir), max_files=2)
+    paths = StreamPaths(spark, "stage_scored_labs", str(stage_dir))
+    streamed = spark.read.parquet(paths.table("scored_labs"))
+    drops = spark.read.parquet(f"{source}/lab_file_drops.parquet")
+    expected = scoring.score_sofa_labs(clean.clean_sofa_labs(lab_files.accepted_labs(lab_files.parse_lab_files(drops))))
+    assert rows_of(streamed, expected.columns) == rows_of(expected, expected.columns)
