@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.functions.times import within_hours
+from icuflow.operators.ranking import order_nulls_last
 from icuflow.operators.skew import salted_join
 
 COHORT_SIZES = (100, 500, 1000, 5000)
@@ -157,8 +158,9 @@ def lab_stats_by_gender(cohort: DataFrame, scored: DataFrame) -> DataFrame:
     )
     rows = cohort.select("hadm_id", "gender").join(per_hadm, "hadm_id", "inner")
     stats = rows.groupBy("gender").agg(F.sum("_labs").alias("_labs"), F.sum("_score").alias("_score"))
-    return stats.select(
+    out = stats.select(
         "gender",
         F.col("_labs").cast("bigint").alias("total_labs"),
         (F.col("_score") / F.col("_labs")).cast("double").alias("average_sofa"),
-    ).orderBy(F.asc_nulls_last("gender"))
+    )
+    return order_nulls_last(out, ["gender"])

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from icuflow.functions.times import parse_time_prefix, within_hours
 from icuflow.operators.cohort import count_sharing_lower_id
+from icuflow.operators.ranking import first_per_key, order_nulls_last
 
 # Header names of the three graph export files.
 COHORT_EXPORT_FIELDS = ("SUBJECT_ID", "GENDER", "ANCHOR_AGE", "STAY_ID", "HADM_ID", "INTIME", "OUTTIME")
@@ -91,19 +92,11 @@ def graph_patients_and_stays(cohort_rows: DataFrame) -> DataFrame:
     never mixes values of different rows.
     """
     rows = parse_cohort_rows(cohort_rows).where(F.col("subject_id").isNotNull() & F.col("stay_id").isNotNull())
-    patients = rows.groupBy("subject_id").agg(F.min(F.struct("gender", "age")).alias("_p"))
-    stays = rows.groupBy("stay_id").agg(F.min(F.struct("hadm_id", "intime", "outtime")).alias("_s"))
+    patients = first_per_key(rows, ["subject_id"], ["gender", "age"], [])
+    stays = first_per_key(rows, ["stay_id"], ["hadm_id", "intime", "outtime"], [])
     edges = rows.select("subject_id", "stay_id").distinct()
     joined = edges.join(patients, "subject_id").join(stays, "stay_id")
-    return joined.select(
-        "subject_id",
-        "stay_id",
-        F.col("_p.gender").alias("gender"),
-        F.col("_p.age").alias("age"),
-        F.col("_s.hadm_id").alias("hadm_id"),
-        F.col("_s.intime").alias("intime"),
-        F.col("_s.outtime").alias("outtime"),
-    )
+    return joined.select("subject_id", "stay_id", "gender", "age", "hadm_id", "intime", "outtime")
 
 
 def _stay_nodes(patients_and_stays: DataFrame) -> DataFrame:
@@ -211,11 +204,12 @@ def graph_lab_stats_by_gender(g: CohortGraph) -> DataFrame:
     )
     rows = g.patients_and_stays.select("subject_id", "stay_id", "gender").join(per_stay, "stay_id", "inner")
     stats = rows.groupBy("gender").agg(F.sum("_labs").alias("_labs"), F.sum("_score").alias("_score"))
-    return stats.select(
+    out = stats.select(
         "gender",
         F.col("_labs").cast("bigint").alias("total_labs"),
         (F.col("_score") / F.col("_labs")).cast("double").alias("average_sofa"),
-    ).orderBy(F.asc_nulls_last("gender"))
+    )
+    return order_nulls_last(out, ["gender"])
 
 
 def duplicate_keys(patients_clean: DataFrame, stays_clean: DataFrame) -> DataFrame:

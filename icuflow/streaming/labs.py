@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from icuflow.functions.alerts import alert_message
 from icuflow.operators import clean, scoring
+from icuflow.operators.ranking import first_per_key
 from icuflow.operators.scoring import SCORED_LAB_COLUMNS
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
@@ -78,17 +79,10 @@ def stream_scored_labs(spark: SparkSession, data_dir: str, max_files: int | None
 
 def first_alerts(scored: DataFrame, min_score: int = 2) -> DataFrame:
     """Per qualifying labevent_id, its first qualifying record in stream order."""
-    first = (
-        scored.where(F.col("sofa_score") >= min_score)
-        .groupBy("labevent_id")
-        .agg(F.min(F.struct(*ORIGIN, "subject_id", "hadm_id", "sofa_score", "sofa_component")).alias("_r"))
-    )
+    qualifying = scored.where(F.col("sofa_score") >= min_score)
+    first = first_per_key(qualifying, ["labevent_id"], list(ORIGIN), ["subject_id", "hadm_id", "sofa_score", "sofa_component"])
     return first.select(
-        "labevent_id",
-        F.col("_r.subject_id").alias("subject_id"),
-        F.col("_r.hadm_id").alias("hadm_id"),
-        F.col("_r.sofa_score").alias("sofa_score"),
-        F.col("_r.sofa_component").alias("component"),
+        "labevent_id", "subject_id", "hadm_id", "sofa_score", F.col("sofa_component").alias("component")
     )
 
 
