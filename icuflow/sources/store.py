@@ -26,13 +26,21 @@ def default_output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set under the store root only when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = f"{default_output_root(spark)}/_checkpoints"
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    """The cluster's shared checkpoint folder, stable across applications.
+
+    This is the configured ``spark.checkpoint.dir`` itself: the folder that
+    ``SparkContext.getCheckpointDir`` reports has a random per-application
+    subfolder appended, and a stream restarted in a new application must
+    find its earlier checkpoint. Without any setting, a folder under the
+    store root is used.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    return f"{default_output_root(spark)}/_checkpoints"
 
 
 class TableStore:

@@ -117,3 +117,44 @@ def test_stage_folder_stream_scores_like_the_table(spark, tmp_path, source):
     drops = spark.read.parquet(f"{source}/lab_file_drops.parquet")
     expected = scoring.score_sofa_labs(clean.clean_sofa_labs(lab_files.accepted_labs(lab_files.parse_lab_files(drops))))
     assert rows_of(streamed, expected.columns) == rows_of(expected, expected.columns)
+
+
+def test_alert_stream_resumes_in_a_new_application(spark, tmp_path, source):
+    import subprocess
+    import sys
+    import textwrap
+    from pathlib import Path
+
+    data = staged_input(tmp_path, source, "lab_file_drops", parts=4, upto=2)
+    repo = str(Path(__file__).resolve().parent.parent)
+    script = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from icuflow.streaming import labs
+        spark = (SparkSession.builder.master("local[2]")
+                 .config("spark.ui.enabled", "false")
+                 .config("spark.sql.shuffle.partitions", "8")
+                 .config("spark.sql.warehouse.dir", {spark.conf.get("spark.sql.warehouse.dir")!r})
+                 .config("spark.checkpoint.dir", {spark.conf.get("spark.checkpoint.dir")!r})
+                 .getOrCreate())
+        from icuflow.streaming.common import StreamPaths
+        labs.stream_alerts(spark, {data!r}, max_files=1).count()
+        print(StreamPaths(spark, "stream_alerts", {data!r}).checkpoint)
+        spark.stop()
+        """
+    )
+    first = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    assert first.returncode == 0, first.stderr[-2000:]
+    data = staged_input(tmp_path, source, "lab_file_drops", parts=4)
+    outbox = lab_streams.stream_alerts(spark, data, max_files=1)
+    expected = expected_alerts(spark, source, gated=False)
+    columns = lab_streams.ALERT_OUTBOX_COLUMNS
+    assert rows_of(outbox, columns) == rows_of(expected, columns)
+    from icuflow.streaming.common import StreamPaths
+
+    checkpoint = StreamPaths(spark, "stream_alerts", data).checkpoint
+    assert first.stdout.strip().splitlines()[-1] == checkpoint
+    committed = sorted(int(p.name) for p in Path(checkpoint.removeprefix("file:"), "commits").iterdir() if p.name.isdigit())
+    assert committed == [0, 1, 2, 3]
