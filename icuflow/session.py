@@ -4,7 +4,8 @@ The jobs never depend on the session time zone (clinical times are
 wall-clock ``timestamp_ntz``), but they rely on adaptive query execution:
 runtime coalescing of small shuffle partitions, broadcast of join sides that
 turn out small, and splitting of skewed join partitions (one patient or
-admission may hold a large share of all labs).
+admission may hold a large share of all labs). Streaming state lives in the
+RocksDB state store.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (per-admission maxima, per-stay sums) grows with the
+    # number of admissions; RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
