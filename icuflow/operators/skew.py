@@ -11,7 +11,8 @@ every pair still meets exactly once. Keys below the limit keep one bucket
 and join as before.
 
 The hot-key table has at most (large-side rows / rows_per_task) rows, a
-bound that holds by construction, so it is broadcast.
+bound that holds by construction, so it is broadcast. A limit of 0 or less
+turns the splitting off (a plain join, leaving skew to adaptive execution).
 """
 
 from __future__ import annotations
@@ -70,8 +71,16 @@ def salted_join(
     'left' (keeping every row of ``large``). The result carries both sides'
     columns without the salt.
     """
-    limit = limit or rows_per_task(large)
+    limit = rows_per_task(large) if limit is None else limit
     small_keys = small_keys or keys
+    if limit <= 0:
+        cond = None
+        for k, sk in zip(keys, small_keys):
+            eq = large[k] == small[sk]
+            cond = eq if cond is None else cond & eq
+        if condition is not None:
+            cond = cond & condition
+        return large.join(small, cond, how)
     hot = hot_key_buckets(large, keys, limit)
     big = spread(large, hot, keys, [F.col(c) for c in spread_by])
     hot_small = hot.select(*[F.col(k).alias(sk) for k, sk in zip(keys, small_keys)], _BUCKETS)

@@ -33,3 +33,10 @@ def test_salted_join_pairs_every_row_once(spark):
     left = salted_join(large, small, ["k"], ["v"], how="left", small_keys=["sk"], limit=4)
     assert left.count() == 102
     assert left.where("k = 2").first().w is None
+
+
+def test_splitting_can_be_turned_off(spark):
+    large = spark.createDataFrame([(1, i) for i in range(20)], "k bigint, v bigint")
+    small = spark.createDataFrame([(1, "a")], "sk bigint, w string")
+    assert salted_join(large, small, ["k"], ["v"], small_keys=["sk"], limit=0).count() == 20
+    assert salted_join(large, small, ["k"], ["v"], small_keys=["sk"], limit=3).count() == 20
