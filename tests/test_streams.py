@@ -54,8 +54,6 @@ def test_scored_lab_stream_equals_batch(spark, tmp_path, source):
 
 
 def expected_alerts(spark, source, gated):
-    from pyspark.sql import functions as F
-
     from icuflow.functions.alerts import alert_message
     from icuflow.plans.derived import Derived
 
