@@ -97,15 +97,21 @@ def refresh_star_schema(
     """The scheduled refresh: clean labs, four dimensions, the fact, then the alert outbox.
 
     One as-of time is taken per run and stamped on every audit column. The
-    cohort is taken as given from the raw tables. Dimensions are written
-    before the fact, which looks its keys up in the stored dimensions.
+    ICU cohort is rebuilt from the raw tables and stored once, then feeds
+    the three cohort dimensions. Dimensions are written before the fact,
+    which looks its keys up in the stored dimensions.
     """
     store = store or TableStore.for_input(spark, data_dir)
     as_of = as_of or run_time()
     raw = RawTables(spark, data_dir)
     labs = store.replace(clean.clean_sofa_labs(raw.labevents), SILVER, "labevents_sofa_clean")
-    cohort_rows = clean.icu_cohort(
-        clean.clean_icustays(raw.icustays), clean.clean_admissions(raw.admissions), clean.clean_patients(raw.patients)
+    # The cohort feeds three dimensions; it is written once and read back.
+    cohort_rows = store.replace(
+        clean.icu_cohort(
+            clean.clean_icustays(raw.icustays), clean.clean_admissions(raw.admissions), clean.clean_patients(raw.patients)
+        ),
+        SILVER,
+        "icu_cohort_clean",
     )
     d_patient = store.replace(star.dim_patient(cohort_rows, as_of), GOLD, "dim_patient")
     d_admission = store.replace(star.dim_admission(cohort_rows, as_of), GOLD, "dim_admission")
