@@ -133,13 +133,24 @@ GRAPH_FILES = ("icu_cohort.csv", "infections.csv", "sofa_labs.csv")
 def export_graph_files(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, derived: Derived | None = None
 ) -> DataFrame:
-    """Writes the three graph export files and reports (file_name, line_count) of each."""
+    """Writes the three graph export files and reports (file_name, line_count) of each.
+
+    The cohort, infection diagnoses, scored labs and their nearest stays are
+    stored once and the exports are written from the stored tables. The lab
+    export has one line per scored lab, which is one line per fact row (the
+    fact keeps every scored lab with its time and score).
+    """
     store = store or TableStore.for_input(spark, data_dir)
     d = derived or Derived.of(spark, data_dir)
+    cohort_rows = store.replace(d.icu_cohort, SILVER, "icu_cohort_clean")
+    infections = store.replace(d.infection_diagnoses, SILVER, "infection_diagnosis_clean")
+    scored = store.replace(scoring.score_sofa_labs(d.labevents_sofa_clean), GOLD, "sofa_lab_fact")
+    stays = store.replace(star.dim_stay(cohort_rows, d.as_of), GOLD, "dim_stay")
+    nearest = store.replace(star.nearest_stay(scored, stays), GOLD, "nearest_stay")
     exports = {
-        "icu_cohort.csv": graph.cohort_export(d.icu_cohort),
-        "infections.csv": graph.infection_export(d.infection_diagnoses),
-        "sofa_labs.csv": graph.lab_export(d.fact_sofa_lab, d.nearest_stay),
+        "icu_cohort.csv": graph.cohort_export(cohort_rows),
+        "infections.csv": graph.infection_export(infections),
+        "sofa_labs.csv": graph.lab_export(scored, nearest),
     }
     counts = {}
     for name, rows in exports.items():
