@@ -19,9 +19,19 @@ from icuflow.functions.times import within_hours
 from icuflow.operators import clean, cohort, scoring, summary
 from icuflow.plans.derived import Derived
 from icuflow.sources.bronze import LABEVENTS_SCHEMA
-from icuflow.streaming.common import StreamPaths, latest_per_key, run_to_end, table_stream, write_batch
+from icuflow.streaming.common import (
+    DEFAULT_SNAPSHOT_EVERY,
+    StreamPaths,
+    read_current,
+    run_to_end,
+    snapshot_if_due,
+    table_stream,
+    write_batch,
+)
 
 BASELINE_BATCH = -1
+CANDIDATE_KEYS = ["subject_id", "hadm_id"]
+FIRST_DAY_KEYS = ["subject_id", "stay_id"]
 
 
 def scored_lab_stream(lab_stream: DataFrame) -> DataFrame:
@@ -36,6 +46,7 @@ def start_candidate_updates(
     changes_path: str,
     checkpoint: str,
     continuous: str | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ):
     """Streams per-admission maxima and publishes the candidate rows of changed admissions.
 
@@ -58,6 +69,7 @@ def start_candidate_updates(
         changed = cohort_rows.join(updated.select("subject_id", "hadm_id"), ["subject_id", "hadm_id"], "left_semi")
         rows = summary.sepsis_candidates(summary.sofa_stay_summary(changed, updated), changed, infected)
         write_batch(rows, changes_path, batch_id)
+        snapshot_if_due(updated.sparkSession, changes_path, CANDIDATE_KEYS, batch_id, snapshot_every)
 
     writer = (
         maxima.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
@@ -67,17 +79,21 @@ def start_candidate_updates(
 
 def current_candidates(spark: SparkSession, changes_path: str) -> DataFrame:
     """The published candidate table: per admission, the rows of its latest change."""
-    return latest_per_key(spark.read.parquet(changes_path), ["subject_id", "hadm_id"]).select(*summary.CANDIDATE_COLUMNS)
+    return read_current(spark, changes_path, CANDIDATE_KEYS).select(*summary.CANDIDATE_COLUMNS)
 
 
-def stream_sepsis_candidates(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_sepsis_candidates(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+) -> DataFrame:
     """Streams the labs of ``data_dir`` against its other tables; returns the current candidates."""
     paths = StreamPaths(spark, "stream_sepsis_candidates", data_dir)
     d = Derived.of(spark, data_dir)
     cohort_rows = paths.store.replace(d.icu_cohort, "streams", "stream_sepsis_candidates_cohort")
     infected = paths.store.replace(d.infected_admissions, "streams", "stream_sepsis_candidates_infected")
     labs = table_stream(spark, data_dir, "labevents", LABEVENTS_SCHEMA, max_files)
-    start_candidate_updates(labs, cohort_rows, infected, paths.table("changes"), paths.checkpoint)
+    start_candidate_updates(
+        labs, cohort_rows, infected, paths.table("changes"), paths.checkpoint, snapshot_every=snapshot_every
+    )
     return current_candidates(spark, paths.table("changes"))
 
 
@@ -90,6 +106,7 @@ def start_first_day_updates(
     hours: int = 24,
     threshold: int = 2,
     continuous: str | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ):
     """Streams per-stay weighted first-day sums; publishes stays once their sum reaches the threshold.
 
@@ -113,6 +130,7 @@ def start_first_day_updates(
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         write_batch(updated.where(F.col("total_24hr_sofa") >= threshold), changes_path, batch_id)
+        snapshot_if_due(updated.sparkSession, changes_path, FIRST_DAY_KEYS, batch_id, snapshot_every)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return run_to_end(writer, continuous)
@@ -121,20 +139,22 @@ def start_first_day_updates(
 def current_first_day_sepsis(spark: SparkSession, changes_path: str) -> DataFrame:
     """Flagged stays with their latest running totals."""
     try:
-        changes = spark.read.parquet(changes_path)
+        spark.read.parquet(changes_path).schema
     except AnalysisException:
         return spark.createDataFrame([], "subject_id bigint, stay_id bigint, total_24hr_sofa bigint")
-    return latest_per_key(changes, ["subject_id", "stay_id"]).select(
+    return read_current(spark, changes_path, FIRST_DAY_KEYS).select(
         "subject_id", "stay_id", F.col("total_24hr_sofa").cast("bigint")
     )
 
 
-def stream_first_day_sepsis(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_first_day_sepsis(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+) -> DataFrame:
     """Streams the labs of ``data_dir``; returns the stays flagged by weighted first-day scores."""
     paths = StreamPaths(spark, "stream_first_day_sepsis", data_dir)
     d = Derived.of(spark, data_dir)
     cohort_rows = paths.store.replace(d.icu_cohort, "streams", "stream_first_day_sepsis_cohort")
     weights = paths.store.replace(cohort.infection_weights(d.infection_diagnoses), "streams", "stream_first_day_sepsis_weights")
     labs = table_stream(spark, data_dir, "labevents", LABEVENTS_SCHEMA, max_files)
-    start_first_day_updates(labs, cohort_rows, weights, paths.table("changes"), paths.checkpoint)
+    start_first_day_updates(labs, cohort_rows, weights, paths.table("changes"), paths.checkpoint, snapshot_every=snapshot_every)
     return current_first_day_sepsis(spark, paths.table("changes"))

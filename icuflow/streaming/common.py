@@ -83,3 +83,44 @@ def run_to_end(writer, continuous: str | None = None):
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+SNAPSHOT_ID = "snapshot_id"
+DEFAULT_SNAPSHOT_EVERY = 50
+
+
+def _snapshot_path(changes_path: str) -> str:
+    return f"{changes_path.rstrip('/')}_snapshots"
+
+
+def read_current(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
+    """Current state of a change log: per key, the rows of the latest batch that touched it.
+
+    Starts from the latest snapshot, when there is one, and reads only the
+    batch partitions written after it (both reads are pruned by partition).
+    """
+    changes = spark.read.parquet(changes_path)
+    try:
+        snapshots = spark.read.parquet(_snapshot_path(changes_path))
+    except AnalysisException:
+        return latest_per_key(changes, keys)
+    latest = snapshots.agg(F.max(SNAPSHOT_ID)).first()[0]
+    if latest is None:
+        return latest_per_key(changes, keys)
+    base = snapshots.where(F.col(SNAPSHOT_ID) == latest).drop(SNAPSHOT_ID).withColumn(BATCH_ID, F.lit(latest).cast("bigint"))
+    recent = changes.where(F.col(BATCH_ID) > latest)
+    return latest_per_key(base.unionByName(recent), keys)
+
+
+def snapshot_if_due(spark: SparkSession, changes_path: str, keys: list[str], batch_id: int, every: int) -> None:
+    """After batch ``batch_id``, writes the whole current state as snapshot ``batch_id`` every ``every`` batches."""
+    if every <= 0 or batch_id <= 0 or batch_id % every:
+        return
+    current = read_current(spark, changes_path, keys)
+    (
+        current.withColumn(SNAPSHOT_ID, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_ID)
+        .parquet(_snapshot_path(changes_path))
+    )

@@ -156,3 +156,21 @@ def test_alert_stream_resumes_in_a_new_application(spark, tmp_path, source):
     assert first.stdout.strip().splitlines()[-1] == checkpoint
     committed = sorted(int(p.name) for p in Path(checkpoint.removeprefix("file:"), "commits").iterdir() if p.name.isdigit())
     assert committed == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_streams_read_from_snapshots_give_the_same_tables(spark, tmp_path, source, every):
+    from pathlib import Path
+
+    from icuflow.streaming.common import StreamPaths
+
+    data = staged_input(tmp_path, source, "labevents", parts=5)
+    current = candidate_streams.stream_sepsis_candidates(spark, data, max_files=1, snapshot_every=every)
+    expected = jobs.sepsis_candidates(spark, source)
+    assert rows_of(current, expected.columns) == rows_of(expected, expected.columns)
+    flagged = candidate_streams.stream_first_day_sepsis(spark, data, max_files=1, snapshot_every=every)
+    expected_q1 = jobs.first_day_sepsis(spark, source)
+    assert rows_of(flagged, expected_q1.columns) == rows_of(expected_q1, expected_q1.columns)
+    changes = StreamPaths(spark, "stream_sepsis_candidates", data).table("changes")
+    snapshots = sorted(p.name for p in Path(changes.removeprefix("file:") + "_snapshots").iterdir() if p.name.startswith("snapshot_id="))
+    assert snapshots == [f"snapshot_id={b}" for b in range(1, 5) if b % every == 0]
