@@ -1,4 +1,4 @@
-"""Typing raw text fields into a raw table's schema, with a verdict per row.
+"""Typing raw text fields into a raw table's schema, with a conformance flag per row.
 
 Every field is converted with ``try_cast`` behind a strict shape check, so a
 bad value never fails the job: it marks its row as not conforming instead.
@@ -55,14 +55,14 @@ def conform_to_schema(texts: DataFrame, table: str, keep: tuple[str, ...] = ())
         values.append(value.alias(field.name))
         oks.append(ok.alias(f"_ok{i}"))
     checked = texts.select(*keep, *values, *oks)
-    verdict = F.lit(True)
+    conforms = F.lit(True)
     for i in range(len(schema.fields)):
-        verdict = verdict & F.col(f"_ok{i}")
-    return checked.select(*keep, *schema.fieldNames(), verdict.alias(CONFORMS))
+        conforms = conforms & F.col(f"_ok{i}")
+    return checked.select(*keep, *schema.fieldNames(), conforms.alias(CONFORMS))
 
 
 def split_conformed(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(conforming rows without the verdict, rows that do not conform)."""
+    """(conforming rows without the flag, rows that do not conform)."""
     good = conformed.where(F.col(CONFORMS)).drop(CONFORMS)
     bad = conformed.where(~F.col(CONFORMS)).drop(CONFORMS)
     return good, bad
