@@ -35,7 +35,7 @@ def sample_cohort(cohort: DataFrame, sizes=COHORT_SIZES) -> DataFrame:
 
 def restrict_to_cohort(df: DataFrame, subjects: DataFrame, column: str = "subject_id") -> DataFrame:
     """Rows of ``df`` whose subject is in ``subjects``, each kept once (a semi join)."""
-    ids = subjects.select(F.col("subject_id").alias(column))
+    ids = subjects.select(F.col("subject_id").alias(column)).distinct()
     return df.join(ids, column, "left_semi").select(*df.columns)
 
 
@@ -137,8 +137,10 @@ def shared_critical_patients(cohort: DataFrame, infections: DataFrame, scored: D
 
 def infected_without_labs(cohort: DataFrame, infections: DataFrame, scored: DataFrame) -> DataFrame:
     """Q3: distinct subjects with an infected ICU admission that has no scored lab."""
-    infected_hadm = infections.select("hadm_id")
-    lab_hadm = scored.select("hadm_id")
+    # Distinct keys on the right of the semi and anti joins: a hot admission
+    # collapses map-side instead of landing whole in one task.
+    infected_hadm = infections.select("hadm_id").distinct()
+    lab_hadm = scored.select("hadm_id").distinct()
     rows = (
         cohort.select("subject_id", "hadm_id")
         .join(infected_hadm, "hadm_id", "left_semi")

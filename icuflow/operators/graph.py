@@ -163,11 +163,13 @@ def graph_first_day_sepsis(g: CohortGraph, hours: int = 24, threshold: int = 2)
     paired with the other.
     """
     stays = g.stays.select("stay_id", "intime").where(F.col("intime").isNotNull())
+    # Lab nodes of one draw share a time: sum them per (stay, time) first.
+    per_time = g.labs.groupBy("stay_id", "charttime").agg(F.sum("sofa_score").cast("bigint").alias("_score"))
     day_labs = (
-        g.labs.join(stays, "stay_id", "inner")
+        per_time.join(stays, "stay_id", "inner")
         .where(within_hours(F.col("charttime"), F.col("intime"), hours))
         .groupBy("stay_id")
-        .agg(F.sum("sofa_score").cast("bigint").alias("_score"))
+        .agg(F.sum("_score").alias("_score"))
     )
     totals = (
         g.admitted_to.join(_infections_per_stay(g), "stay_id", "inner")
@@ -192,7 +194,7 @@ def graph_infected_without_labs(g: CohortGraph) -> DataFrame:
     """Q3 on the graph: patient-stay-infection paths whose stay has no lab node."""
     paths = (
         g.admitted_to.join(_infections_per_stay(g), "stay_id", "inner")
-        .join(g.labs.select("stay_id"), "stay_id", "left_anti")
+        .join(g.labs.select("stay_id").distinct(), "stay_id", "left_anti")
     )
     return paths.agg(F.coalesce(F.sum("_infections"), F.lit(0)).cast("bigint").alias("missing_labs"))
 
