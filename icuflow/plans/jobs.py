@@ -218,20 +218,30 @@ def nearest_stay_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Views and dashboards
+def _gold_paths(spark: SparkSession, data_dir: str, names: tuple[str, ...], build) -> dict[str, str]:
+    store = TableStore.for_input(spark, data_dir)
+    if not all(store.exists(builds.GOLD, n) for n in names):
+        build(spark, data_dir, store)
+    return {n: store.path(builds.GOLD, n) for n in names}
+
+
 def sepsis_analytics_view(spark: SparkSession, data_dir: str, view_name: str = "v_sepsis_analytics") -> DataFrame:
-    """Publishes the candidate analytics view under ``view_name`` (a view stores no data)."""
-    d = _d(spark, data_dir)
-    view = views.sepsis_analytics_view(d.sepsis_candidates, d.dim_patient, d.dim_admission)
-    view.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    """Publishes the candidate analytics view over the stored Gold tables (built first if missing)."""
+
+    def build(spark, data_dir, store):
+        builds.build_sepsis_candidates(spark, data_dir, store)
+        builds.refresh_star_schema(spark, data_dir, store)
+
+    paths = _gold_paths(spark, data_dir, ("sepsis_candidates", "dim_patient", "dim_admission"), build)
+    return views.publish_view(spark, view_name, views.SEPSIS_ANALYTICS_VIEW_SQL, paths)
 
 
 def sofa_lab_analytics_view(spark: SparkSession, data_dir: str, view_name: str = "v_sofa_lab_analytics") -> DataFrame:
-    """Publishes the lab analytics view under ``view_name`` (a view stores no data)."""
-    d = _d(spark, data_dir)
-    view = views.sofa_lab_analytics_view(d.fact_sofa_lab, d.dim_patient, d.dim_admission, d.dim_stay)
-    view.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    """Publishes the lab analytics view over the stored Gold tables (built first if missing)."""
+    paths = _gold_paths(
+        spark, data_dir, ("fact_sofa_lab", "dim_patient", "dim_admission", "dim_stay"), builds.refresh_star_schema
+    )
+    return views.publish_view(spark, view_name, views.SOFA_LAB_ANALYTICS_VIEW_SQL, paths)
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
