@@ -26,7 +26,7 @@ from icuflow.sources.conform import typed_field
 # Paths of this load's lab files; misnamed, upper-case and other tables' files do not match.
 LAB_FILE_PATTERN = ".*labevents_part_.*"
 
-_QUOTED = r'"(?:[^"]|"")*+"'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'[^,"\n]*+'
 # One record and its line end: unquoted text or quoted sections (which may hold line breaks).
 RECORD_PATTERN = r'((?:[^"\n]++|' + _QUOTED + r")*+)\n"

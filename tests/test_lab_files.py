@@ -121,3 +121,12 @@ def test_odd_records_round_trip(spark):
     assert report["stage/labevents/labevents_part_x.csv"].records == 6
     assert report["stage/labevents/LABEVENTS_PART_x.csv"].loaded == 0
     assert report["stage/labevents/LABEVENTS_PART_x.csv"].records is None
+
+
+def test_whole_long_records_are_kept(spark):
+    # Made-up record for the test: a quoted comment of 200,000 characters with commas.
+    comment = '"' + "x," * 100000 + '"'
+    body = ",".join(LABEVENTS_COLUMNS) + "\n1,2,3,4,50912,2100-01-01 10:00:00,,1,1,mg/dL,,,,," + comment + ",P\n"
+    drops = spark.createDataFrame([("a/labevents_part_1.csv", dt.datetime(2026, 1, 1), body)], LAB_FILE_DROPS_SCHEMA)
+    rows = lab_files.parse_lab_files(drops).select("record_no", "accepted", "raw").collect()
+    assert [(r.record_no, r.accepted, len(r.raw)) for r in rows] == [(1, False, len(body.split("\n")[1]))]
