@@ -64,13 +64,17 @@ def run_id(*parts: str) -> str:
 
 
 class StreamPaths:
-    """Output and checkpoint folders of one streaming job over one input folder."""
+    """Output and checkpoint folders of one streaming job over one input folder.
+
+    The checkpoint key covers the job, the input and the output location:
+    a stream resumes only against the outputs its checkpoint describes, and
+    a new output location starts from the beginning of the input.
+    """
 
     def __init__(self, spark: SparkSession, job: str, data_dir: str, store: TableStore | None = None, checkpoint: str | None = None):
         self.store = store or TableStore.for_input(spark, data_dir)
-        key = run_id(job, data_dir)
-        self.root = self.store.path("streams", f"{job}/{key}")
-        self.checkpoint = checkpoint or f"{checkpoint_root(spark)}/{job}/{key}"
+        self.root = self.store.path("streams", f"{job}/{run_id(job, data_dir)}")
+        self.checkpoint = checkpoint or f"{checkpoint_root(spark)}/{job}/{run_id(job, data_dir, self.root)}"
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"

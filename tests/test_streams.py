@@ -174,3 +174,17 @@ def test_streams_read_from_snapshots_give_the_same_tables(spark, tmp_path, sourc
     changes = StreamPaths(spark, "stream_sepsis_candidates", data).table("changes")
     snapshots = sorted(p.name for p in Path(changes.removeprefix("file:") + "_snapshots").iterdir() if p.name.startswith("snapshot_id="))
     assert snapshots == [f"snapshot_id={b}" for b in range(1, 5) if b % every == 0]
+
+
+def test_a_new_output_location_starts_the_stream_afresh(spark, tmp_path, source):
+    from icuflow.sources.store import OUTPUT_DIR_KEY
+
+    data = staged_input(tmp_path, source, "labevents", parts=2)
+    expected = jobs.first_day_sepsis(spark, source)
+    try:
+        for name in ("first", "second"):
+            spark.conf.set(OUTPUT_DIR_KEY, str(tmp_path / name))
+            flagged = candidate_streams.stream_first_day_sepsis(spark, data)
+            assert rows_of(flagged, expected.columns) == rows_of(expected, expected.columns), name
+    finally:
+        spark.conf.unset(OUTPUT_DIR_KEY)
