@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icuflow.llm.common import Scratch, identified_texts, linked_groups
-from icuflow.llm.rolling import MULTIPLIER, Powers, WordHashes, window_hashes
+from icuflow.llm.rolling import MULTIPLIER, Powers, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 #: Similarity threshold in hundredths: documents link if 100 * intersection >= 75 * union.
@@ -36,10 +36,10 @@ class Shingler:
     """The sorted distinct shingle hashes of a text; A-Z count as a-z."""
 
     def __init__(self, width: int = SHINGLE_WORDS):
-        self.width, self.words, self.powers = width, WordHashes(), Powers()
+        self.width, self.powers = width, Powers()
 
     def tokens(self, text: str) -> np.ndarray:
-        words = self.words.of(text.encode().lower().split())
+        words = word_hashes(text.encode().lower(), self.powers)
         if not len(words):
             return np.zeros(0, np.int64)
         return np.unique(window_hashes(words, min(self.width, len(words)), self.powers).view(np.int64))

@@ -10,7 +10,6 @@ Rounding down keeps whole sequences; best fit places the few pieces left over.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -23,47 +22,36 @@ from pyspark.sql import functions as F
 from icuflow.llm.common import Scratch, identified_texts, number_within
 
 SEQUENCE_TOKENS = 2048
-LP_ROUNDS = 600
+LP_ROUNDS = 20
 LEARNING_RATE = 4.0
-CACHED_WORDS = 500_000
-
-
-class WordCache(dict):
-    """Token ids of ``prefix + word`` as little-endian bytes; starts afresh once it holds ``CACHED_WORDS``."""
-
-    def __init__(self, tokenizer, prefix: str):
-        super().__init__()
-        self.tokenizer, self.prefix = tokenizer, prefix
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(self.prefix + word, add_special_tokens=False).ids
-        self[word] = encoded = np.array(ids, dtype="<u4").tobytes()
-        return encoded
+#: How byte-level BPE vocabularies of this kind split a text before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPECIAL_TOKEN = b"<|endoftext|>"
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, word by word.
-
-    Such tokenizers never merge across a single space between words, so each
-    word is encoded once and then looked up. A text in which a space has white
-    space on both sides is encoded whole.
-    """
-
-    WIDE_SPACE = re.compile(r"\s \s")
+    """Encodes texts with the vocabulary of a byte-level BPE tokenizer file; names of special tokens are ordinary text."""
 
     def __init__(self, tokenizer_file: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.first, self.later = WordCache(tokenizer, ""), WordCache(tokenizer, " ")
+        vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
+        byte = byte_level_alphabet()
+        ranks = {bytes(map(byte.get, token)): rank for token, rank in vocabulary.items() if all(c in byte for c in token)}
+        ranks = {token: rank for token, rank in ranks.items() if token != SPECIAL_TOKEN}
+        self.bpe = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if self.WIDE_SPACE.search(text):
-            return np.array(self.first.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        head, *words = text.split(" ")
-        return (self.first[head] if head else b"") + b"".join(map(self.later.__getitem__, words))
+        """Token ids as little-endian 32-bit numbers."""
+        return np.array(self.bpe.encode_ordinary(text), dtype="<u4").tobytes()
+
+
+def byte_level_alphabet() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary: visible Latin-1 characters stand for themselves, 256 on for the rest."""
+    visible = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 def token_pieces(
@@ -97,76 +85,104 @@ def token_pieces(
     return identified_texts(docs).mapInPandas(cut, schema)
 
 
-def fullest(weights: np.ndarray, capacity: int) -> Counter:
-    """Knapsack: the configuration of greatest total weight; ``weights[n]`` is what one piece of length n is worth."""
+def price_configurations(worth: np.ndarray, capacity: int) -> np.ndarray:
+    """Knapsack: for every amount of room, the length to place next in its most valuable filling (0 to leave a token free)."""
     best = np.zeros(capacity + 1)
     choice = np.zeros(capacity + 1, dtype=np.int64)
     for room in range(1, capacity + 1):
-        values = weights[1 : room + 1] + best[room - 1 :: -1][:room]
+        values = worth[1 : room + 1] + best[room - 1 :: -1][:room]
         length = int(values.argmax()) + 1
-        best[room], choice[room] = (values[length - 1], length) if values[length - 1] > best[room - 1] else (best[room - 1], 0)
-    taken, room = Counter(), capacity
-    while room:
-        taken[int(choice[room])] += 1
-        room -= int(choice[room]) or 1
-    taken.pop(0, None)
-    return taken
+        if values[length - 1] > best[room - 1]:
+            best[room], choice[room] = values[length - 1], length
+        else:
+            best[room] = best[room - 1]
+    return choice
 
 
 def solve_configurations(counts: np.ndarray, capacity: int, rounds: int = LP_ROUNDS) -> dict[tuple, float]:
-    """How often to use each configuration, by the linear program: none covers a length more often than it occurs."""
-    present = counts > 0
-    amount = np.where(present, counts, 1)
-    covered = np.zeros(capacity + 1)
+    """Solves the linear program: configurations (lengths, longest first) and how often to use each, in fractions.
+
+    Every round covers one more share of each length, by the best-priced
+    configuration that contains it. Lengths covered beyond their share lose
+    worth, so that later rounds fill up with others.
+    """
+    present = np.flatnonzero(counts)[::-1].tolist()
+    amount = counts.tolist()
+    covered = [0.0] * (capacity + 1)
     lengths = np.arange(capacity + 1)
     uses: dict[tuple, float] = defaultdict(float)
-    for _ in range(rounds):
-        lag = np.exp(LEARNING_RATE * (covered[present].mean() - covered)) if present.any() else covered
-        config = fullest(np.where(present, lengths * lag, -np.inf), capacity)
-        if not config:
-            break
-        # Each round moves one part in ``rounds`` of all pieces, but no more of a length than there is.
-        share = counts @ lengths / capacity / rounds
-        step = min(share, *(amount[n] / times / 8 for n, times in config.items()))
-        uses[tuple(sorted(config.items(), reverse=True))] += step
-        for n, times in config.items():
-            covered[n] += step * times / amount[n]
-    excess = max(1.0, covered.max())
-    return {config: times / excess for config, times in uses.items()}
+    for turn in range(1, rounds + 1):
+        ahead = np.array(covered) / np.maximum(counts, 1) - (turn - 1) / rounds
+        worth = np.where(counts > 0, lengths * np.exp(-LEARNING_RATE * ahead), -np.inf)
+        choice = price_configurations(worth, capacity).tolist()
+        for length in present:
+            behind = amount[length] * turn / rounds - covered[length]
+            if behind <= 0:
+                continue
+            content, room = [length], capacity - length
+            while room:
+                if choice[room]:
+                    content.append(choice[room])
+                room -= choice[room] or 1
+            times = behind / content.count(length)
+            uses[tuple(sorted(content, reverse=True))] += times
+            for n in content:
+                covered[n] += times
+    return uses
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> Counter:
     """Places pieces, longest first, each in the sequence that it fills best; equal sequences are handled together."""
-    open_by_room: dict[int, Counter] = defaultdict(Counter)
+    open_by_room: list[Counter] = [Counter() for _ in range(capacity + 1)]
+    is_open = np.zeros(capacity + 1, dtype=bool)
     for length in np.flatnonzero(counts)[::-1].tolist():
         left = int(counts[length])
         while left:
-            room = next((r for r in range(length, capacity) if open_by_room.get(r)), None)
-            if room is None:
-                content, there = (), -(-left // (capacity // length))
-                room = capacity
-            else:
+            room = length + int(is_open[length:].argmax())
+            if is_open[room]:
                 content, there = open_by_room[room].popitem()
+            else:
+                room, content, there = capacity, (), -(-left // (capacity // length))
             used = min(left, there)
             if there > used:
                 open_by_room[room][content] += there - used
+            is_open[room] = bool(open_by_room[room])
             open_by_room[room - length][(*content, length)] += used
+            is_open[room - length] = True
             left -= used
-            if room == capacity and there > used:
-                del open_by_room[capacity]
-    return sum(open_by_room.values(), Counter())
+    return sum(open_by_room, Counter())
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> Counter:
-    """Contents of all sequences (lengths, longest first) and how many have each, for ``counts[n]`` pieces of length n."""
+    """Contents of all sequences (lengths, longest first) and how many have each, for ``counts[n]`` pieces of length n.
+
+    Rounding either fixes full sequences only, or also those with room to spare;
+    the second way is tried where the first stays away from the lower bound.
+    """
+    solution = solve_configurations(counts, capacity)
+    plan = round_configurations(solution, counts, capacity, least_fill=capacity)
+    if plan.total() > 1.001 * (counts @ np.arange(capacity + 1)) / capacity + 1:
+        plan = min(plan, round_configurations(solution, counts, capacity, least_fill=0), key=Counter.total)
+    return plan
+
+
+def round_configurations(solution: dict[tuple, float], counts: np.ndarray, capacity: int, least_fill: int) -> Counter:
+    """Whole numbers of the solution's configurations, and best fit for the pieces left over."""
     left = counts.copy()
     plan: Counter = Counter()
-    for config, times in sorted(solve_configurations(counts, capacity).items(), key=lambda item: -item[1]):
-        whole = min(int(times), *(int(left[n]) // each for n, each in config))
+    due = 0.0
+    for content, times in solution.items():
+        if sum(content) < least_fill:
+            continue
+        # Fractions carry over to the next configuration, so that the whole numbers keep the sum.
+        due += times
+        each = Counter(content)
+        whole = min(int(due), *(int(left[n]) // k for n, k in each.items()))
         if whole:
-            plan[tuple(n for n, each in config for _ in range(each))] += whole
-            for n, each in config:
-                left[n] -= whole * each
+            plan[content] += whole
+            for n, k in each.items():
+                left[n] -= whole * k
+        due = min(due - whole, 1.0)
     return plan + best_fit(left, capacity)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icuflow.llm.common import Scratch, identified_texts
-from icuflow.llm.rolling import Powers, WordHashes, anchor_of_windows, recurring_anchors, window_hashes
+from icuflow.llm.rolling import Powers, anchor_of_windows, recurring_anchors, window_hashes, word_hashes
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 12
@@ -38,10 +38,10 @@ class PhraseLocator:
 
     def __init__(self, window: int, phrase: int):
         self.window, self.phrase = window, phrase
-        self.hashes, self.powers = WordHashes(), Powers()
+        self.powers = Powers()
 
     def anchors(self, text: str) -> np.ndarray:
-        values = window_hashes(self.hashes.of(words_of(text)), self.phrase, self.powers)
+        values = window_hashes(word_hashes(text.encode(), self.powers), self.phrase, self.powers)
         return values[np.unique(anchor_of_windows(values, self.window - self.phrase + 1))]
 
     def compile(self, texts: list[list[bytes]], recurring: list[np.ndarray]):
@@ -49,7 +49,7 @@ class PhraseLocator:
 
         automaton = ahocorasick.Automaton()
         for words, own in zip(texts, recurring):
-            values = window_hashes(self.hashes.of(words), self.phrase, self.powers)
+            values = window_hashes(word_hashes(b" ".join(words), self.powers), self.phrase, self.powers)
             places = np.unique(anchor_of_windows(values, self.window - self.phrase + 1))
             for at in places[np.isin(values[places], own.view(np.uint64))].tolist():
                 automaton.add_word(self._joined(words[at : at + self.phrase]), True)
@@ -90,7 +90,7 @@ def repeated_windows(docs: DataFrame, scratch: Scratch, window: int = WINDOW_WOR
                 content, check, start = [], [], []
                 for words in texts[few : few + DOCUMENTS_AT_ONCE]:
                     start.append(locator.candidate_windows(automaton, words))
-                    values = locator.hashes.of(words)
+                    values = word_hashes(b" ".join(words), locator.powers)
                     content.append(window_hashes(values, window, locator.powers)[start[-1]])
                     check.append(window_hashes(values, window, other)[start[-1]])
                 yield pd.DataFrame(

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +13,7 @@ from icuflow.llm.common import Scratch
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 POSITION_BITS = 24
-CACHED_WORDS = 1_000_000
-
-
-class WordHashes(dict):
-    """64-bit hash of each word (bytes) as a signed number; starts afresh once it holds ``CACHED_WORDS``."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word) - (1 << 63)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words)).view(np.uint64)
+WORD_MULTIPLIER = 0xBF58476D1CE4E5B9
 
 
 class Powers:
@@ -47,6 +33,19 @@ class Powers:
         return self.tables[0][:n], self.tables[1][:n]
 
 
+def word_hashes(data: bytes, powers: Powers) -> np.ndarray:
+    """64-bit hash of every word, as ``data.split()`` would list them: runs of bytes other than space and 9 to 13."""
+    values = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(values) + 2, np.int8)
+    inside[1:-1] = (values != 32) & ((values < 9) | (values > 13))
+    edges = np.flatnonzero(np.diff(inside))
+    first, end = edges[::2], edges[1::2]
+    up, down = powers.upto(len(values) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values + np.uint64(1)) * up[:-1], dtype=np.uint64)])
+    hashes = (sums[end] - sums[first]) * down[first]
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(WORD_MULTIPLIER)
+
+
 def window_hashes(values: np.ndarray, width: int, powers: Powers) -> np.ndarray:
     """Hash of every ``width`` consecutive values, in time that does not depend on the width."""
     if len(values) < width:

@@ -136,6 +136,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_documents: int =
 
 def fit_curve(strength: np.ndarray, toxic: np.ndarray, steps: int = 25, penalty: float = 1e-2) -> tuple[float, float]:
     """Slope and intercept of the logistic curve, by Newton's method with a small penalty that keeps them finite."""
+    if not toxic.any():
+        return 0.0, -10.0
     x = np.column_stack([strength, np.ones_like(strength)])
     beta = np.array([0.0, -1.0])
     for _ in range(steps):

@@ -3,12 +3,14 @@
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from icuflow.llm.decontaminate import closest_occurrence, find_benchmark_items
 from icuflow.llm.packing import TextEncoder, pack_documents, plan_sequences
@@ -24,17 +26,27 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Packing
 
 
+@lru_cache(1)
+def tokenizer():
+    loaded = Tokenizer.from_file(TOKENIZER)
+    loaded.encode_special_tokens = True
+    return loaded
+
+
+@lru_cache(1)
+def encoder():
+    return TextEncoder(TOKENIZER)
+
+
 @settings(max_examples=200, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab'sé1 \n\t\u00a0\u3000.ß漢"), max_size=30))
-def test_words_are_encoded_as_whole_texts(text):
-    encoder = test_words_are_encoded_as_whole_texts.__dict__.setdefault("encoder", TextEncoder(TOKENIZER))
-    whole = encoder.first.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+@given(st.text(alphabet=st.sampled_from("ab'sé1 \n\t\u00a0\u3000.,-ß漢\u0301"), max_size=30) | st.text(max_size=20) | st.just("a <|endoftext|>, b"))
+def test_encoding_agrees_with_the_tokenizer_library(text):
+    whole = tokenizer().encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder().encode(text), "<u4").tolist() == whole
 
 
 def test_packing_is_a_gapless_round_trip(spark):
     rows = [*texts(), " ".join(["token"] * 9000)]
-    tokenizer = TextEncoder(TOKENIZER).first.tokenizer
     packed = pack_documents(documents(spark, rows), TOKENIZER, capacity=256, with_ids=True).collect()
     by_doc, by_sequence = {}, {}
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
@@ -42,7 +54,7 @@ def test_packing_is_a_gapless_round_trip(spark):
         assert r.start == len(by_doc.setdefault(r.doc_id, [])) and (r.piece == 0 or r.length == 256)
         by_doc[r.doc_id] += r.ids
         by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.length))
-    assert by_doc == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(rows)}
+    assert by_doc == {i: tokenizer().encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(rows)}
     for places in by_sequence.values():
         ends = np.cumsum([length for _, length in sorted(places)])
         assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
@@ -148,7 +160,7 @@ def test_benchmark_items_are_found_despite_edits(spark, automaton_chars):
     rows = [f"intro {item} outro", f"a {near} b", item[:60], "unrelated " * 40, None, ""]
     benchmark = spark.createDataFrame([(1, item), (2, "x" * 90), (3, None), (4, "!?")], "item_id long, text string")
     found = find_benchmark_items(documents(spark, rows), benchmark, automaton_chars=automaton_chars).collect()
-    assert {(r.doc_id, r.item_id): r.edits for r in found} == {(0, 1): 0, (1, 1): 5}
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == {(0, 1): 0, (1, 1): 6}
 
 
 # Personal data
