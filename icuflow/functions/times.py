@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECOND_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECOND_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _minute_origin() -> Column:
@@ -20,7 +20,9 @@ def _minute_origin() -> Column:
 
 def minute_index(ts: Column) -> Column:
     """Whole minutes from a fixed origin to ``ts`` cut down to the minute."""
-    return F.timestamp_diff("MINUTE", _minute_origin(), ts)
+    since = ts - _minute_origin()
+    days, hours, minutes = (F.extract(F.lit(part), since).cast("bigint") for part in ("DAY", "HOUR", "MINUTE"))
+    return (days * 24 + hours) * 60 + minutes
 
 
 def minute_distance(a: Column, b: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Alert selection and payloads over the scored-lab fact."""
+"""Alert selection and payloads over scored labs, or the fact built from them."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from icuflow.functions.alerts import alert_message, alert_payload
 ALERT_COLUMNS = ["labevent_id", "subject_id", "sofa_score", "admission_location", "admission_type", "component"]
 
 
-def _top_alerts(fact: DataFrame, dim_admission: DataFrame, k: int) -> DataFrame:
-    # dim_admission has one row per admission_sk, so the join cannot change
+def _top_alerts(labs: DataFrame, dim_admission: DataFrame, k: int) -> DataFrame:
+    # dim_admission has one row per hadm_id, so the join cannot change
     # the row count: take the k highest ids first (a per-partition top-k
     # followed by one small merge) and join only those k rows.
-    top = fact.orderBy(F.desc("labevent_id")).limit(k)
-    adm = dim_admission.select("admission_sk", "admission_location", "admission_type")
-    joined = top.join(adm, "admission_sk", "left")
+    top = labs.orderBy(F.desc("labevent_id")).limit(k)
+    adm = dim_admission.select("hadm_id", "admission_location", "admission_type")
+    joined = top.join(adm, "hadm_id", "left")
     return joined.select(
         "labevent_id",
         "subject_id",
@@ -27,20 +27,20 @@ def _top_alerts(fact: DataFrame, dim_admission: DataFrame, k: int) -> DataFrame:
     )
 
 
-def latest_alerts(fact: DataFrame, dim_admission: DataFrame, min_score: int = 2, k: int = 50) -> DataFrame:
-    """The k fact labs with the highest labevent_id among those scoring at least ``min_score``.
+def latest_alerts(labs: DataFrame, dim_admission: DataFrame, min_score: int = 2, k: int = 50) -> DataFrame:
+    """The k labs with the highest labevent_id among those scoring at least ``min_score``.
 
     'Latest' means highest id, not latest time. The selection has no memory:
     rerunning on the same data selects the same rows again.
     """
-    return _top_alerts(fact.where(F.col("sofa_score") >= min_score), dim_admission, k)
+    return _top_alerts(labs.where(F.col("sofa_score") >= min_score), dim_admission, k)
 
 
 def infection_gated_alerts(
-    fact: DataFrame, dim_admission: DataFrame, infected: DataFrame, min_score: int = 2, k: int = 50
+    labs: DataFrame, dim_admission: DataFrame, infected: DataFrame, min_score: int = 2, k: int = 50
 ) -> DataFrame:
     """As :func:`latest_alerts`, but only labs of infected admissions qualify (gate before the cut)."""
-    gated = fact.where(F.col("sofa_score") >= min_score).join(
+    gated = labs.where(F.col("sofa_score") >= min_score).join(
         infected.select("subject_id", "hadm_id"), ["subject_id", "hadm_id"], "left_semi"
     )
     return _top_alerts(gated, dim_admission, k)

@@ -86,8 +86,7 @@ def first_day_sepsis(
     (admission, charttime) before the interval join.
     """
     weights = infection_weights(infections, weighted)
-    infected_labs = scored.join(weights.select("hadm_id"), "hadm_id", "left_semi")
-    per_time = infected_labs.groupBy("hadm_id", "charttime").agg(F.sum("sofa_score").alias("_score"))
+    per_time = scored.groupBy("hadm_id", "charttime").agg(F.sum("sofa_score").alias("_score"))
     c = cohort.where(F.col("intime").isNotNull()).select("subject_id", "stay_id", "hadm_id", "intime")
     c = c.join(weights, "hadm_id", "inner")
     pt = per_time.withColumnRenamed("hadm_id", "_l_hadm")

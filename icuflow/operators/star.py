@@ -125,11 +125,9 @@ def nearest_stay(scored: DataFrame, stays: DataFrame) -> DataFrame:
     """For each distinct labevent_id, the stay of its admission whose start is closest in minutes.
 
     An as-of join without tolerance, before or after. Ties go to the smaller
-    stay_id; stays with a null intime rank last. The choice is two grouped
-    ``min`` aggregates over plain numbers per labevent_id (the best distance,
-    then the smallest stay at that distance), which Spark hashes and
-    combines map-side instead of sorting each lab's candidates; both group
-    by labevent_id, so the candidates are shuffled once.
+    stay_id; stays with a null intime rank last. One ``min`` over (distance,
+    stay) per labevent_id makes the choice, so labs meet stays once and their
+    candidates are combined before the shuffle.
     """
     ranked = (
         stay_candidates(scored, stays)
@@ -140,12 +138,8 @@ def nearest_stay(scored: DataFrame, stays: DataFrame) -> DataFrame:
             F.coalesce(F.col("distance_minutes"), F.lit(_NO_TIME_RANK)).alias("_rank"),
         )
     )
-    best = ranked.groupBy("labevent_id").agg(F.min("_rank").alias("_rank"))
-    chosen = (
-        ranked.join(best, ["labevent_id", "_rank"], "left_semi")
-        .groupBy("labevent_id")
-        .agg(F.min("stay_id").alias("stay_id"), F.min("_rank").alias("_rank"))
-    )
+    chosen = ranked.groupBy("labevent_id").agg(F.min(F.struct("_rank", "stay_id")).alias("_best"))
+    chosen = chosen.select("labevent_id", "_best.*")
     ids = scored.where(F.col("labevent_id").isNotNull()).select("labevent_id").distinct()
     return ids.join(chosen, "labevent_id", "left").select(
         "labevent_id",

@@ -96,3 +96,46 @@ def sepsis_candidates(summary: DataFrame, cohort: DataFrame, infected: DataFrame
         infection_flag.alias("infection_flag"),
         candidate.alias("sepsis_candidate_flag"),
     )
+
+
+def stay_window_sepsis_candidates(
+    stays: DataFrame, scored: DataFrame, infected: DataFrame, candidates: DataFrame, threshold: int = 2
+) -> DataFrame:
+    """One row per distinct stay with its scores and flag from labs charted during the stay.
+
+    The admission-wide total and flag of the candidate table stand beside
+    them. Labs of one draw are reduced to their worst scores before they meet
+    the stays. A stay without a start or end has no labs of its own.
+    """
+    admission, stay = ["subject_id", "hadm_id"], ["subject_id", "hadm_id", "stay_id", "intime", "outtime"]
+    stays = stays.select(*stay).distinct()
+    draws = component_maxima(scored, [*admission, "charttime"])
+    within = stays.join(draws, admission).where(F.col("charttime").between(F.col("intime"), F.col("outtime")))
+    worst = within.groupBy(*stay).agg(*[F.max(c).alias(c) for c in SCORE_COLUMNS])
+    flagged = infected.select(*admission).distinct().withColumn("_infected", F.lit(1))
+    overall = candidates.select(*stay[:3], "total_sofa_score", "sepsis_candidate_flag").distinct()
+    rows = stays.join(worst, stay, "left").join(flagged, admission, "left").join(overall, stay[:3], "left")
+    infection_flag = F.coalesce("_infected", F.lit(0))
+    candidate = F.when((infection_flag == 1) & (total_score() >= threshold), 1).otherwise(0)
+    return rows.select(
+        *stay,
+        *SCORE_COLUMNS,
+        total_score().alias("window_sofa_score"),
+        infection_flag.cast("int").alias("infection_flag"),
+        candidate.cast("int").alias("window_candidate_flag"),
+        "total_sofa_score",
+        "sepsis_candidate_flag",
+    )
+
+
+def candidate_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Stays whose total organ score differs between two candidate tables, with both scores and flags."""
+    stay = ["subject_id", "hadm_id", "stay_id"]
+
+    def side(candidates: DataFrame, name: str) -> DataFrame:
+        score, flag = F.col("total_sofa_score"), F.col("sepsis_candidate_flag")
+        rows = candidates.select(*stay, score.alias(f"{name}_total_sofa_score"), flag.alias(f"{name}_candidate_flag"))
+        return rows.distinct()
+
+    changed = side(before, "old").join(side(after, "new"), stay).where("old_total_sofa_score <> new_total_sofa_score")
+    return changed.select(*stay, *[f"{side}_{c}" for c in ("total_sofa_score", "candidate_flag") for side in ("old", "new")])

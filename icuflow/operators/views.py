@@ -110,43 +110,3 @@ def care_unit_breakdown(candidates: DataFrame) -> DataFrame:
         F.col("candidates").cast("bigint"),
         (F.col("candidates") / F.col("stays")).cast("double").alias("candidate_rate"),
     ).orderBy(F.asc_nulls_last("first_careunit"))
-
-
-# Named analytics views in Spark SQL. They read the stored Gold tables by
-# name each time they are queried, so they always show the current tables
-# and hold no data of their own.
-SEPSIS_ANALYTICS_VIEW_SQL = """
-SELECT c.subject_id, c.hadm_id, c.stay_id, c.intime, c.outtime, c.first_careunit, c.last_careunit,
-       c.renal_score, c.liver_score, c.coag_score, c.resp_score, c.total_sofa_score,
-       c.infection_flag, c.sepsis_candidate_flag,
-       p.gender, p.anchor_age, p.race, a.admission_type, a.dischtime, a.deathtime,
-       CAST(CASE WHEN a.deathtime IS NOT NULL THEN 1 ELSE 0 END AS INT) AS died
-FROM {sepsis_candidates} c
-LEFT JOIN {dim_patient} p ON p.subject_id = c.subject_id
-LEFT JOIN {dim_admission} a ON a.hadm_id = c.hadm_id
-"""
-
-SOFA_LAB_ANALYTICS_VIEW_SQL = """
-SELECT f.labevent_id, f.subject_id, f.hadm_id, f.itemid, f.sofa_component, f.charttime, f.valuenum,
-       f.sofa_score, f.valueuom, f.flag, p.gender, p.anchor_age, a.admission_type, a.admission_location,
-       s.stay_id, s.first_careunit, s.intime
-FROM {fact_sofa_lab} f
-LEFT JOIN {dim_patient} p ON p.patient_sk = f.patient_sk
-LEFT JOIN {dim_admission} a ON a.admission_sk = f.admission_sk
-LEFT JOIN (SELECT DISTINCT stay_sk, stay_id, first_careunit, intime FROM {dim_stay}) s ON s.stay_sk = f.stay_sk
-"""
-
-
-def _quoted(path: str) -> str:
-    return "parquet.`" + path.replace("`", "``") + "`"
-
-
-def publish_view(spark, view_name: str, sql_template: str, table_paths: dict[str, str]) -> DataFrame:
-    """Creates (or replaces) a temporary view from SQL text over stored Parquet tables.
-
-    The view keeps only its text: every query of it lists and reads the
-    tables anew, so rebuilt tables show through without republishing.
-    """
-    body = sql_template.format(**{name: _quoted(path) for name, path in table_paths.items()})
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {body}")
-    return spark.table(view_name)

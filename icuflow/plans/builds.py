@@ -1,7 +1,7 @@
 """Whole builds that write the Silver, Gold and graph layers.
 
-Each build reads raw tables, writes every table it owns (replacing the
-previous version, never appending), and reads each written table back, so a
+Each build reads raw tables, writes every table it owns as its new current
+version, never appending, and reads each written table back, so a
 later step starts from stored data instead of re-running the lineage that
 produced it. A rerun on unchanged input writes the same rows.
 """
@@ -28,6 +28,7 @@ SILVER = "silver"
 GOLD = "gold"
 GRAPH = "graph"
 OUTBOX = "outbox"
+BENCHMARK = "benchmark"
 
 # Silver tables in build order: diagnoses before infection diagnoses, the
 # three entity tables before the cohort.
@@ -102,9 +103,13 @@ def refresh_star_schema(
     which looks its keys up in the stored dimensions.
     """
     store = store or TableStore.for_input(spark, data_dir)
-    as_of = as_of or run_time()
     raw = RawTables(spark, data_dir)
-    labs = store.replace(clean.clean_sofa_labs(raw.labevents), SILVER, "labevents_sofa_clean")
+    return write_star_schema(raw, clean.clean_sofa_labs(raw.labevents), store, as_of or run_time())
+
+
+def write_star_schema(raw: RawTables, labs: DataFrame, store: TableStore, as_of: dt.datetime) -> DataFrame:
+    """Writes the dimensions, the fact and the alert outbox for the given clean labs; returns the stored fact."""
+    labs = store.replace(labs, SILVER, "labevents_sofa_clean")
     # The cohort feeds three dimensions; it is written once and read back.
     cohort_rows = store.replace(
         clean.icu_cohort(
@@ -142,11 +147,10 @@ def export_graph_files(
     """
     store = store or TableStore.for_input(spark, data_dir)
     d = derived or Derived.of(spark, data_dir)
-    cohort_rows = store.replace(d.icu_cohort, SILVER, "icu_cohort_clean")
-    infections = store.replace(d.infection_diagnoses, SILVER, "infection_diagnosis_clean")
-    scored = store.replace(scoring.score_sofa_labs(d.labevents_sofa_clean), GOLD, "sofa_lab_fact")
-    stays = store.replace(star.dim_stay(cohort_rows, d.as_of), GOLD, "dim_stay")
-    nearest = store.replace(star.nearest_stay(scored, stays), GOLD, "nearest_stay")
+    cohort_rows = store.replace(d.icu_cohort, GRAPH, "source_cohort")
+    infections = store.replace(d.infection_diagnoses, GRAPH, "source_infections")
+    scored = store.replace(scoring.score_sofa_labs(d.labevents_sofa_clean), GRAPH, "source_labs")
+    nearest = store.replace(star.nearest_stay(scored, star.dim_stay(cohort_rows, d.as_of)), GRAPH, "source_nearest_stay")
     exports = {
         "icu_cohort.csv": graph.cohort_export(cohort_rows),
         "infections.csv": graph.infection_export(infections),
@@ -154,7 +158,7 @@ def export_graph_files(
     }
     counts = {}
     for name, rows in exports.items():
-        counts[name] = export_csv(rows, store.path(GRAPH, f"export/{name}"))
+        counts[name] = export_csv(rows, store.next_path(GRAPH, f"export/{name}"))
     return quality.row_count_report(counts, name_column="file_name").withColumnRenamed("row_count", "line_count")
 
 
@@ -168,7 +172,7 @@ def build_cohort_graph(spark: SparkSession, data_dir: str, store: TableStore | N
     store = store or TableStore.for_input(spark, data_dir)
     d = Derived.of(spark, data_dir)
     export_graph_files(spark, data_dir, store, d)
-    files = {name: read_named_csv(spark, store.path(GRAPH, f"export/{name}")) for name in GRAPH_FILES}
+    files = {name: read_named_csv(spark, store.current_path(GRAPH, f"export/{name}")) for name in GRAPH_FILES}
     pas = store.replace(graph.graph_patients_and_stays(files["icu_cohort.csv"]), GRAPH, "patients_and_stays")
     infections = store.replace(graph.graph_infections(files["infections.csv"], pas), GRAPH, "has_infection")
     labs = store.replace(graph.graph_lab_events(files["sofa_labs.csv"], pas), GRAPH, "has_lab_event")
@@ -213,14 +217,16 @@ def compare_cohort_answers(spark: SparkSession, data_dir: str, store: TableStore
     """
     store = store or TableStore.for_input(spark, data_dir)
     d = Derived.of(spark, data_dir)
-    cohorts = store.replace(d.sample_cohort, GOLD, "sample_cohort")
-    scored = store.replace(d.scored_labs, GOLD, "sofa_lab_fact")
-    cohort_rows = store.replace(d.icu_cohort, SILVER, "icu_cohort_clean")
-    infections = store.replace(d.infection_diagnoses, SILVER, "infection_diagnosis_clean")
+    # Later tables are derived from the ones stored here.
+    d.scored_labs = scored = store.replace(d.scored_labs, BENCHMARK, "scored_labs")
+    d.icu_cohort = cohort_rows = store.replace(d.icu_cohort, BENCHMARK, "icu_cohort")
+    d.infection_diagnoses = infections = store.replace(d.infection_diagnoses, BENCHMARK, "infection_diagnoses")
+    d.graph_patients_and_stays = store.replace(d.graph_patients_and_stays, BENCHMARK, "patients_and_stays")
+    cohorts = store.replace(d.sample_cohort, BENCHMARK, "sample_cohort")
     g = graph.CohortGraph(
-        store.replace(d.graph_patients_and_stays, GRAPH, "patients_and_stays"),
-        store.replace(d.graph_infections, GRAPH, "has_infection"),
-        store.replace(d.graph_lab_events, GRAPH, "has_lab_event"),
+        d.graph_patients_and_stays,
+        store.replace(d.graph_infections, BENCHMARK, "has_infection"),
+        store.replace(d.graph_lab_events, BENCHMARK, "has_lab_event"),
     )
     results = []
     for size in cohort.COHORT_SIZES:

@@ -128,7 +128,7 @@ class Derived:
     @cached_property
     def graph_lab_events(self) -> DataFrame:
         return graph.graph_lab_events(
-            graph.lab_export(self.fact_sofa_lab, self.nearest_stay), self.graph_patients_and_stays
+            graph.lab_export(self.scored_labs, self.nearest_stay), self.graph_patients_and_stays
         )
 
     @cached_property

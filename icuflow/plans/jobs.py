@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.operators import alerts, cohort, graph, quality, views
+from icuflow.operators import alerts, cohort, graph, quality, summary, views
 from icuflow.plans import builds, loads
 from icuflow.plans.derived import Derived
 from icuflow.sources.bronze import RAW_TABLES, RawTables
@@ -100,19 +100,19 @@ def fact_sofa_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 # Alerts
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return alerts.latest_alerts(d.fact_sofa_lab, d.dim_admission)
+    return alerts.latest_alerts(d.scored_labs, d.dim_admission)
 
 
 def infection_gated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return alerts.infection_gated_alerts(d.fact_sofa_lab, d.dim_admission, d.infected_admissions)
+    return alerts.infection_gated_alerts(d.scored_labs, d.dim_admission, d.infected_admissions)
 
 
 def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renders the latest alerts and writes them to the outbox table for delivery."""
     d = _d(spark, data_dir)
     store = TableStore.for_input(spark, data_dir)
-    payloads = alerts.alert_payloads(alerts.latest_alerts(d.fact_sofa_lab, d.dim_admission))
+    payloads = alerts.alert_payloads(alerts.latest_alerts(d.scored_labs, d.dim_admission))
     return store.replace(payloads, builds.OUTBOX, "alert_payloads")
 
 
@@ -218,30 +218,19 @@ def nearest_stay_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Views and dashboards
-def _gold_paths(spark: SparkSession, data_dir: str, names: tuple[str, ...], build) -> dict[str, str]:
-    store = TableStore.for_input(spark, data_dir)
-    if not all(store.exists(builds.GOLD, n) for n in names):
-        build(spark, data_dir, store)
-    return {n: store.path(builds.GOLD, n) for n in names}
-
-
 def sepsis_analytics_view(spark: SparkSession, data_dir: str, view_name: str = "v_sepsis_analytics") -> DataFrame:
-    """Publishes the candidate analytics view over the stored Gold tables (built first if missing)."""
-
-    def build(spark, data_dir, store):
-        builds.build_sepsis_candidates(spark, data_dir, store)
-        builds.refresh_star_schema(spark, data_dir, store)
-
-    paths = _gold_paths(spark, data_dir, ("sepsis_candidates", "dim_patient", "dim_admission"), build)
-    return views.publish_view(spark, view_name, views.SEPSIS_ANALYTICS_VIEW_SQL, paths)
+    """Publishes the candidate analytics view over the tables as they are now."""
+    d = _d(spark, data_dir)
+    views.sepsis_analytics_view(d.sepsis_candidates, d.dim_patient, d.dim_admission).createOrReplaceTempView(view_name)
+    return spark.table(view_name)
 
 
 def sofa_lab_analytics_view(spark: SparkSession, data_dir: str, view_name: str = "v_sofa_lab_analytics") -> DataFrame:
-    """Publishes the lab analytics view over the stored Gold tables (built first if missing)."""
-    paths = _gold_paths(
-        spark, data_dir, ("fact_sofa_lab", "dim_patient", "dim_admission", "dim_stay"), builds.refresh_star_schema
-    )
-    return views.publish_view(spark, view_name, views.SOFA_LAB_ANALYTICS_VIEW_SQL, paths)
+    """Publishes the lab analytics view over the tables as they are now."""
+    d = _d(spark, data_dir)
+    view = views.sofa_lab_analytics_view(d.fact_sofa_lab, d.dim_patient, d.dim_admission, d.dim_stay)
+    view.createOrReplaceTempView(view_name)
+    return spark.table(view_name)
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +246,12 @@ def care_unit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.care_unit_breakdown(_d(spark, data_dir).sepsis_candidates)
 
 
+def stay_window_sepsis_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate flags from labs charted during each stay, beside the admission-wide ones."""
+    d = _d(spark, data_dir)
+    return summary.stay_window_sepsis_candidates(d.icustays_clean, d.scored_labs, d.infected_admissions, d.sepsis_candidates)
+
+
 # Builds
 build_silver_layer = builds.build_silver_layer
 build_sepsis_candidates = builds.build_sepsis_candidates
@@ -271,6 +266,8 @@ load_lab_files = loads.load_lab_files
 lab_file_rejects = loads.lab_file_rejects
 lab_file_load_report = loads.lab_file_load_report
 upsert_lab_batch = loads.upsert_lab_batch
+refresh_with_staged_labs = loads.refresh_with_staged_labs
+sepsis_candidate_changes = loads.sepsis_candidate_changes
 
 
 # Streams

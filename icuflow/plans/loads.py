@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.operators import clean, incremental
+from icuflow.functions.keys import run_time
+from icuflow.operators import clean, incremental, summary
+from icuflow.plans import builds
+from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
 from icuflow.sources.bronze import RawTables
 from icuflow.sources.store import TableStore
 
 BRONZE = "bronze"
 SOURCE_FILE = "source_file"
+MERGED_LABS = "labevents_sofa_clean_merged"
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
@@ -74,24 +78,52 @@ def lab_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merges the staged lab batch into the cleaned organ-score labs and writes a new version.
 
-    The merged table is written as the next version folder
-    (``labevents_sofa_clean_merged/version=N``) and never edited in place.
+    A version keeps a checksum of the labs and files it was merged from. If the
+    latest one was merged from the same, nothing is written and it is returned.
     """
     store = store or TableStore.for_input(spark, data_dir)
     raw = RawTables(spark, data_dir)
+    checksum = f"{_checksum(raw.labevents)}/{_checksum(raw.lab_file_drops)}"
+    if store.exists("silver", MERGED_LABS):
+        latest = store.read("silver", MERGED_LABS)
+        if latest.where(F.col("_merged_from") == checksum).limit(1).count():
+            return latest.drop("_merged_from")
+    merged = merged_labs(raw).withColumn("_merged_from", F.lit(checksum))
+    return store.replace(merged, "silver", MERGED_LABS).drop("_merged_from")
+
+
+def _checksum(table: DataFrame) -> str:
+    """Row count and order-free sum of row hashes."""
+    row = F.xxhash64(*table.columns).cast("decimal(38,0)")
+    return "-".join(map(str, table.agg(F.count(F.lit(1)), F.sum(row)).first()))
+
+
+def merged_labs(raw: RawTables) -> DataFrame:
+    """The cleaned organ-score labs with the accepted staged records merged in."""
     current = clean.clean_sofa_labs(raw.labevents)
     accepted = lab_files.accepted_labs(lab_files.parse_lab_files(raw.lab_file_drops), with_origin=True)
     batch = clean.clean_sofa_labs(accepted, carry=("arrived_at", "path", "record_no"))
-    merged = incremental.upsert_lab_batch(current, batch)
-    return write_new_version(store, merged, "silver", "labevents_sofa_clean_merged")
-
-
-def write_new_version(store: TableStore, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Writes ``df`` as version N+1 of a versioned table and returns a scan of that version."""
-    next_version = 1
-    if store.exists(layer, name):
-        latest = store.read(layer, name).agg(F.max("version")).first()[0]
-        next_version = int(latest or 0) + 1
-    path = f"{store.path(layer, name)}/version={next_version}"
-    df.write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
+    return incremental.upsert_lab_batch(current, batch)
+
+
+def refresh_with_staged_labs(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Loads the staged lab files, merges them and rebuilds every later table; returns the sepsis candidates.
+
+    Rejected records are quarantined by the load. The star schema, the alert
+    outbox, the stay summary and the candidates all follow the merged labs.
+    """
+    store = store or TableStore.for_input(spark, data_dir)
+    load_staged_lab_files(RawTables(spark, data_dir).lab_file_drops, store)
+    d = Derived.of(spark, data_dir)
+    d.labevents_sofa_clean = upsert_lab_batch(spark, data_dir, store)
+    builds.write_star_schema(RawTables(spark, data_dir), d.labevents_sofa_clean, store, run_time())
+    d.scored_labs = store.replace(d.scored_labs, builds.GOLD, "sofa_lab_fact")
+    d.sofa_stay_summary = store.replace(d.sofa_stay_summary, builds.GOLD, "sofa_stay_summary")
+    return store.replace(d.sepsis_candidates, builds.GOLD, "sepsis_candidates")
+
+
+def sepsis_candidate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays whose total organ score changes once the staged labs are merged."""
+    before, after = Derived.of(spark, data_dir), Derived.of(spark, data_dir)
+    after.labevents_sofa_clean = merged_labs(RawTables(spark, data_dir))
+    return summary.candidate_changes(before.sepsis_candidates, after.sepsis_candidates)

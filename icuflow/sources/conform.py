@@ -3,8 +3,8 @@
 Every field is converted with ``try_cast`` behind a strict shape check, so a
 bad value never fails the job: it marks its row as not conforming instead.
 Integers must be plain decimal digits, times exactly 'YYYY-MM-DD HH:MM:SS',
-dates 'YYYY-MM-DD', doubles anything Spark reads as a double (including
-NaN), and text must fit the column's width. An empty field is null.
+dates 'YYYY-MM-DD', doubles decimal numbers with or without an exponent, or
+NaN, and text must fit the column's width. An empty field is null.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from icuflow.functions.times import parse_second_text
 from icuflow.sources.bronze import RAW_SCHEMAS, RAW_WIDTHS
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 CONFORMS = "_conforms"
 
 
@@ -26,7 +27,7 @@ def typed_field(text: Column, dtype: T.DataType, width: int | None = None) -> tu
     if isinstance(dtype, T.LongType):
         value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
     elif isinstance(dtype, T.DoubleType):
-        value = text.try_cast("double")
+        value = F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
     elif isinstance(dtype, T.TimestampNTZType):
         value = parse_second_text(text)
     elif isinstance(dtype, T.DateType):

@@ -29,7 +29,8 @@ LAB_FILE_PATTERN = ".*labevents_part_.*"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'[^,"\n]*+'
 # One record and its line end: unquoted text or quoted sections (which may hold line breaks).
-RECORD_PATTERN = r'((?:[^"\n]++|' + _QUOTED + r")*+)\n"
+# A quote that never closes takes in the rest of the file.
+RECORD_PATTERN = r'((?:[^"\n]++|' + _QUOTED + r')*+(?:"[\s\S]*(?=\n\z))?)\n'
 # A record that is a comma-separated list of plain or fully quoted fields.
 WELL_FORMED_PATTERN = r"^(?:" + _QUOTED + "|" + _PLAIN + r")(?:,(?:" + _QUOTED + "|" + _PLAIN + r"))*+\z"
 # One field with the comma before it (a comma is prefixed to the record).

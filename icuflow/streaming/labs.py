@@ -60,7 +60,7 @@ def start_scored_labs(drop_stream: DataFrame, paths: StreamPaths, continuous: st
     scored_path, rejects_path = paths.table("scored_labs"), paths.table("lab_file_rejects")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = paths.store.replace(lab_files.parse_lab_files(batch), "streams", f"_staging/{paths.root.rsplit('/', 1)[-1]}")
+        parsed = paths.store.replace_temporary(lab_files.parse_lab_files(batch), "streams", f"_staging/{paths.root.rsplit('/', 1)[-1]}")
         accepted = lab_files.accepted_labs(parsed, with_origin=True)
         scored = scoring.score_sofa_labs(clean.clean_sofa_labs(accepted, carry=ORIGIN), carry=ORIGIN)
         write_batch(scored.select(*SCORED_LAB_COLUMNS, *ORIGIN), scored_path, batch_id)

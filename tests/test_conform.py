@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from icuflow.sources import conform, stage
 from icuflow.sources.bronze import RAW_SCHEMAS, RAW_TABLES
@@ -55,3 +56,14 @@ def test_conform_flags_bad_fields(spark):
     assert sorted(r.subject_id for r in good.collect()) == [1, 5]
     assert good.where("subject_id = 5").first().gender is None
     assert bad.count() == 3
+
+
+def test_numbers_and_times_must_have_their_plain_form(spark):
+    cases = {
+        T.DoubleType(): {"12": 12.0, "-1.5e3": -1500.0, ".5": 0.5, "12d": None, "1.5f": None, "0x1p3": None, "1\n": None, "Infinity": None},
+        T.LongType(): {"2": 2, "2\n": None, "2.0": None},
+        T.TimestampNTZType(): {"2150-01-01 00:00:00\n": None},
+    }
+    for dtype, texts in cases.items():
+        rows = spark.createDataFrame([(t,) for t in texts], "t string")
+        assert [r[0] for r in rows.select(conform.typed_field(F.col("t"), dtype)[0]).collect()] == list(texts.values())

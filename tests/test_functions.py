@@ -104,3 +104,15 @@ def test_alert_message_prints_none_for_nulls(spark):
         "ADMISSION_TYPE=None | ADMISSION_LOCATION=EMERGENCY ROOM "
     )
     assert json.loads(out.p) == {"text": out.m}
+
+
+def test_minute_distance_ignores_the_session_zone(spark):
+    # In New York, clocks skipped from 02:00 to 03:00 on this day.
+    times = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 01:30:59' AS a, TIMESTAMP_NTZ'2024-03-10 03:30:00' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert times.select(minute_distance(F.col("a"), F.col("b"))).first()[0] == 120
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -130,3 +130,9 @@ def test_whole_long_records_are_kept(spark):
     drops = spark.createDataFrame([("a/labevents_part_1.csv", dt.datetime(2026, 1, 1), body)], LAB_FILE_DROPS_SCHEMA)
     rows = lab_files.parse_lab_files(drops).select("record_no", "accepted", "raw").collect()
     assert [(r.record_no, r.accepted, len(r.raw)) for r in rows] == [(1, False, len(body.split("\n")[1]))]
+
+
+def test_a_record_with_an_unclosed_quote_keeps_its_text(spark):
+    body = 'header\n1,2\n3,"x",4,"never closed,\nand more\n'
+    files = spark.createDataFrame([("p", None, body)], "path string, arrived_at timestamp, body string")
+    assert [r.raw for r in lab_files.split_records(files).orderBy("record_no").collect()] == ["1,2", '3,"x",4,"never closed,\nand more']

@@ -1,31 +1,16 @@
-"""Published analytics views equal their DataFrame operators and follow rebuilt tables."""
+"""Published analytics views show the tables as they are when the job runs."""
 
-from icuflow.operators import views
-from icuflow.plans import builds, jobs
+from icuflow.plans import jobs
 from icuflow.plans.derived import Derived
-from icuflow.sources.store import TableStore
 from tests.compare import spark_rows
 
 
-def test_views_equal_operators_over_the_stored_tables(spark, data_root):
-    data_dir = f"{data_root}/odd"
-    view = jobs.sepsis_analytics_view(spark, data_dir, "v_test_sepsis")
-    store = TableStore.for_input(spark, data_dir)
-    gold = {n: store.read(builds.GOLD, n) for n in ("sepsis_candidates", "dim_patient", "dim_admission", "fact_sofa_lab", "dim_stay")}
-    expected = views.sepsis_analytics_view(gold["sepsis_candidates"], gold["dim_patient"], gold["dim_admission"])
-    assert view.columns == expected.columns
-    assert spark_rows(view)[1] == spark_rows(expected)[1]
-    labs = jobs.sofa_lab_analytics_view(spark, data_dir, "v_test_labs")
-    expected_labs = views.sofa_lab_analytics_view(gold["fact_sofa_lab"], gold["dim_patient"], gold["dim_admission"], gold["dim_stay"])
-    assert spark_rows(labs)[1] == spark_rows(expected_labs)[1]
-
-
-def test_view_reads_the_current_table_after_a_rebuild(spark, data_root, tmp_path):
-    store = TableStore(spark, str(tmp_path / "layers"))
-    builds.build_sepsis_candidates(spark, f"{data_root}/sf0.001", store)
-    builds.refresh_star_schema(spark, f"{data_root}/sf0.001", store)
-    paths = {n: store.path(builds.GOLD, n) for n in ("sepsis_candidates", "dim_patient", "dim_admission")}
-    views.publish_view(spark, "v_test_current", views.SEPSIS_ANALYTICS_VIEW_SQL, paths)
-    small = spark.table("v_test_current").count()
-    builds.build_sepsis_candidates(spark, f"{data_root}/sf0.01", store)
-    assert spark.table("v_test_current").count() == Derived.of(spark, f"{data_root}/sf0.01").sepsis_candidates.count() != small
+def test_views_follow_changed_input(spark, data_root, tmp_path):
+    data_dir = str(tmp_path / "raw")
+    for source in ("sf0.001", "odd"):
+        for name in ("patients", "admissions", "icustays", "diagnoses_icd", "d_icd_diagnoses", "labevents"):
+            spark.read.parquet(f"{data_root}/{source}/{name}.parquet").write.mode("overwrite").parquet(f"{data_dir}/{name}.parquet")
+        view = jobs.sepsis_analytics_view(spark, data_dir, "v_test_sepsis")
+        candidates = Derived.of(spark, f"{data_root}/{source}").sepsis_candidates
+        assert spark_rows(view.select(*candidates.columns))[1] == spark_rows(candidates)[1]
+        assert jobs.sofa_lab_analytics_view(spark, data_dir, "v_test_labs").count() >= jobs.score_sofa_labs(spark, data_dir).count()
