@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +22,14 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, large: bool = False) -> DataFrame:
+        """Writes the table and returns a scan of it; after a ``large`` one, the shuffle files behind it are released."""
         df.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
+        if large:
+            # Spark deletes shuffle files once the driver's garbage collector finds their plan unused, which takes two rounds.
+            self.spark._jvm.System.gc()
+            time.sleep(0.3)
+            self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:

@@ -34,7 +34,7 @@ def equal_text_groups(
     """
     scratch = Scratch(docs.sparkSession, "equal-texts")
     blocks = _blocks(docs, block_bytes, fingerprint)
-    names = scratch.store(_numbered(blocks.select("print", "block").distinct()), "block-names")
+    names = scratch.store(_numbered(blocks.select("print", "block").distinct()), "block-names", large=True)
     sequence = scratch.store(_named_blocks(blocks, names), "names-0")
     scratch.drop("block-names")
 

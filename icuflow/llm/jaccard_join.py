@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.llm.common import Scratch, identified_texts, linked_groups
@@ -90,7 +90,7 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD, width: int =
     classes = scratch.store(classes, "classes")
     sets = _candidate_sets(docs, sketches, classes, threshold, width, scratch)
 
-    links = scratch.store(_links_within_groups(sets, threshold), "links-within")
+    links = scratch.store(_links_within_groups(sets, threshold), "links-within", large=True)
     known = linked_groups(links, scratch, "known")
     across = scratch.store(_links_across_groups(sets, known, threshold, scratch), "links-across")
     roots = linked_groups(links.union(across), scratch, "all").withColumnRenamed("node", "class")
@@ -128,8 +128,9 @@ def _sketches(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
 
 def _in_other_sets(tokens: DataFrame, owner: str) -> DataFrame:
     """Rows (owner, token) whose token also occurs under another owner."""
-    shared = tokens.groupBy("token").agg(F.min(owner).alias("low"), F.max(owner).alias("high")).where("low <> high")
-    return tokens.join(shared.select("token"), "token")
+    same = Window.partitionBy("token")
+    compared = tokens.withColumns({"low": F.min(owner).over(same), "high": F.max(owner).over(same)})
+    return compared.where("low <> high").select(owner, "token")
 
 
 def _candidate_sets(
@@ -143,7 +144,8 @@ def _candidate_sets(
     # At most this many tokens of a set are missing from a similar one, wherever their hashes lie.
     missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * threshold / 100)
     enough = F.coalesce(F.col("shared") / F.col("copies"), F.lit(0)) >= F.col("counted") - missing
-    chosen = own.join(shared, "content", "left").where(enough).join(classes, ["content", "n_shingles"]).select("class")
+    chosen = own.join(shared, "content", "left").where(enough).join(classes, ["content", "n_shingles"])
+    chosen = scratch.store(chosen.select("class"), "chosen", large=True)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
@@ -153,11 +155,11 @@ def _candidate_sets(
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     chosen = docs.join(chosen.withColumnRenamed("class", "doc_id"), "doc_id")
     sets = chosen.mapInPandas(extract, f"class {doc_id}, tokens array<long>").dropDuplicates(["class"])
-    sets = scratch.store(sets, "chosen-sets")
+    sets = scratch.store(sets, "chosen-sets", large=True)
     shared = _in_other_sets(sets.select("class", F.explode("tokens").alias("token")), "class")
     enough = F.count(F.lit(1)).alias("shared")
     sets = sets.join(shared.groupBy("class").agg(enough), "class")
-    return scratch.store(sets.where(F.col("shared") >= F.ceil(F.size("tokens") * threshold / 100)).drop("shared"), "sets")
+    return scratch.store(sets.where(F.col("shared") >= F.ceil(F.size("tokens") * threshold / 100)).drop("shared"), "sets", large=True)
 
 
 def _links_within_groups(sets: DataFrame, threshold: int) -> DataFrame:

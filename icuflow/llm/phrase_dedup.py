@@ -105,10 +105,11 @@ def repeated_windows(docs: DataFrame, scratch: Scratch, window: int = WINDOW_WOR
     located = docs.join(recurring, "doc_id").mapInPandas(
         locate, f"content long, check long, doc_id {doc_id}, start int"
     )
-    located = scratch.store(located, "located")
+    located = scratch.store(located, "located", large=True)
     repeated = located.groupBy("content", "check").count().where("count > 1").select("content", "check")
+    repeated = scratch.store(repeated, "repeated", large=True)
     starts = located.join(repeated, ["content", "check"]).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    starts = scratch.store(starts, "repeated-windows")
+    starts = scratch.store(starts, "repeated-windows", large=True)
     scratch.drop("located")
     return starts
 

@@ -68,7 +68,7 @@ def maximal_repeats(text: bytes, least: int, depth: int | None = None) -> list[t
 
 
 def _segments(docs: DataFrame, least: int, anchor: int, scratch: Scratch) -> DataFrame:
-    """Text around recurring anchors: anchor, doc_id, start and segment.
+    """Text around recurring anchors: anchor, doc_id, segment, and where its first and last string start (start, last).
 
     A string of ``least`` bytes belongs to the anchor that it selects. A segment
     joins the neighbouring strings of one anchor, so each string is in one
@@ -98,13 +98,14 @@ def _segments(docs: DataFrame, least: int, anchor: int, scratch: Scratch) -> Dat
                 names = hashes[selected[first]]
                 keep = np.isin(names, recurring.view(np.uint64))
                 for name, a, b in zip(names[keep].view(np.int64).tolist(), first[keep].tolist(), last[keep].tolist()):
-                    rows.append((name, doc, a, data[a : b + least]))
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "segment"])
+                    rows.append((name, doc, a, b, data[a : b + least]))
+            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "last", "segment"])
 
     recurring = recurring_anchors(docs, anchors_of, scratch)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.join(recurring, "doc_id")
-    return scratch.store(texts.mapInPandas(cut, f"anchor long, doc_id {doc_id}, start long, segment binary"), "segments")
+    schema = f"anchor long, doc_id {doc_id}, start long, last long, segment binary"
+    return scratch.store(texts.mapInPandas(cut, schema), "segments", large=True)
 
 
 def _byte_hashes(data: bytes, width: int, powers: Powers) -> np.ndarray:
@@ -115,7 +116,9 @@ def _later_occurrences(least: int):
     """For segments in order of occurrence: runs of starts whose strings of ``least`` bytes occur earlier among them."""
 
     def compare(segments: pd.DataFrame) -> pd.DataFrame:
-        segments = segments.sort_values(["doc_id", "start"])
+        segments = segments[segments["anchor"].duplicated(keep=False)].sort_values(["doc_id", "start"])
+        if segments.empty:
+            return pd.DataFrame({"doc_id": [], "first": [], "last": []})
         data = np.frombuffer(b"".join(segments["segment"]), np.uint8)
         sizes = segments["segment"].map(len).to_numpy()
         strings = sizes - least + 1
@@ -148,26 +151,27 @@ def repeated_strings(docs: DataFrame, least: int = MIN_BYTES, anchor: int = ANCH
 
     # Equal segments need one comparison; all but the earliest consist of repeated strings.
     distinct = segments.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    distinct = scratch.store(distinct.select("anchor", "segment", "at.doc_id", "at.start"), "distinct-segments")
+    distinct = scratch.store(distinct.select("anchor", "segment", "at.doc_id", "at.start"), "distinct-segments", large=True)
     copies = segments.join(distinct.select("doc_id", "start"), ["doc_id", "start"], "left_anti")
-    copies = copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.length("segment") - least).alias("last"))
+    copies = scratch.store(copies.select("doc_id", F.col("start").alias("first"), "last"), "copies", large=True)
+    scratch.drop("segments")
 
-    alone = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments"))
-    shared = distinct.join(alone.where(F.col("segments").between(2, CROWDED_ANCHOR)).select("anchor"), "anchor")
+    # Few anchors can be crowded: at most one for each CROWDED_ANCHOR segments.
+    crowded = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")).where(F.col("segments") > CROWDED_ANCHOR)
+    crowded = F.broadcast(scratch.store(crowded.select("anchor"), "crowded"))
     buckets = distinct.count() // SEGMENTS_AT_ONCE + 1
-    compared = shared.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
+    compared = distinct.join(crowded, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
     compared = compared.applyInPandas(_later_occurrences(least), runs_schema)
 
-    crowded = distinct.join(alone.where(F.col("segments") > CROWDED_ANCHOR).select("anchor"), "anchor", "left_semi")
-    strings = crowded.select(
+    strings = distinct.join(crowded, "anchor", "left_semi").select(
         "doc_id", "start", "segment", F.explode(F.sequence(F.lit(0), F.length("segment") - least)).alias("i")
     ).select("doc_id", (F.col("start") + F.col("i")).alias("first"), F.substring("segment", F.col("i") + 1, F.lit(least)).alias("string"))
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "first")).alias("at")).select("at.*")
     one_by_one = strings.drop("string").join(earliest, ["doc_id", "first"], "left_anti").withColumn("last", F.col("first"))
 
     runs = copies.union(compared).union(one_by_one.select("doc_id", "first", "last"))
-    runs = scratch.store(runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs")
-    for table in ("segments", "distinct-segments", "recurring-anchors"):
+    runs = scratch.store(runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs", large=True)
+    for table in ("distinct-segments", "copies", "recurring-anchors"):
         scratch.drop(table)
     return runs
 

@@ -99,6 +99,6 @@ def recurring_anchors(docs: DataFrame, anchors_of: Callable[[], Callable[[str],
     listed = scratch.store(listed, "anchors")
     recurring = listed.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     by_doc = listed.join(recurring, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    by_doc = scratch.store(by_doc, "recurring-anchors")
+    by_doc = scratch.store(by_doc, "recurring-anchors", large=True)
     scratch.drop("anchors")
     return by_doc
