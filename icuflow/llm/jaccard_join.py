@@ -89,6 +89,9 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD, width: int =
     classes = sketches.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("class"))
     classes = scratch.store(classes, "classes")
     sets = _candidate_sets(docs, sketches, classes, threshold, width, scratch)
+    sketched = scratch.store(sketches.drop("counted"), "documents")
+    for table in ("sketches", "chosen-sets"):
+        scratch.drop(table)
 
     links = scratch.store(_links_within_groups(sets, threshold), "links-within", large=True)
     known = linked_groups(links, scratch, "known")
@@ -97,7 +100,7 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD, width: int =
 
     component = F.coalesce("root", "class", "doc_id").alias("component_id")
     return (
-        sketches.join(classes, ["content", "n_shingles"], "left")
+        sketched.join(classes, ["content", "n_shingles"], "left")
         .join(roots, "class", "left")
         .select("doc_id", F.col("n_shingles").cast("long"), component)
     )
@@ -224,12 +227,12 @@ def _links_across_groups(sets: DataFrame, known: DataFrame, threshold: int, scra
         "class", "tokens", F.struct("members", "root").alias("rank"), F.xxhash64("root", part).alias("group"),
         F.slice("tokens", F.lit(1), (missing + 1).cast("int")).alias("least"),
     )
-    grouped = scratch.store(grouped, "grouped")
+    grouped = scratch.store(grouped, "grouped", large=True)
 
     matrix = grouped.select("group", "rank", F.explode("least").alias("token")).distinct()
     queries = grouped.select("class", F.col("rank").alias("own"), F.explode("least").alias("token"))
     tries = queries.join(matrix, "token").where("own < rank").select("class", "group").distinct()
-    tries = scratch.store(tries, "tries")
+    tries = scratch.store(tries, "tries", large=True)
     buckets = grouped.count() // MEMBERS_AT_ONCE + 1
 
     def open_groups(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
