@@ -213,31 +213,40 @@ def _spanning(pairs: Iterator[tuple[int, int]], size: int) -> list[tuple[int, in
 def _links_across_groups(sets: DataFrame, known: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between different groups, of which each is now connected in itself.
 
-    Similar sets share one of their least tokens, as many as may be missing and
-    one more. The matrix of those tokens and the groups that hold them yields
-    the groups to try for each document. The documents of smaller groups look
-    into larger ones, and not the other way round.
+    Only tokens that several groups hold can link them, so sets with too few of
+    those are left out. Of the others, similar ones share one of their rarest
+    such tokens: as many as may still be missing, and one more. The matrix of
+    those tokens and the groups that hold them yields the groups to try for each
+    document. The documents of smaller groups look into larger ones, and not the
+    other way round.
     """
     node = sets.schema["class"].dataType.simpleString()
     grouped = sets.join(known.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    sizes = grouped.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    part = F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / GROUP_MEMBERS))
-    missing = F.size("tokens") - F.ceil(F.size("tokens") * threshold / 100)
-    grouped = grouped.join(sizes, "root").select(
-        "class", "tokens", F.struct("members", "root").alias("rank"), F.xxhash64("root", part).alias("group"),
-        F.slice("tokens", F.lit(1), (missing + 1).cast("int")).alias("least"),
+    held = grouped.select("class", "root", F.explode("tokens").alias("token"))
+    holders = held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("holders"))
+    common = held.join(holders.where("low <> high").select("token", "holders"), "token")
+    common = common.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("common"))
+    spare = F.size("common") - F.ceil(F.size("tokens") * threshold / 100)
+    grouped = grouped.join(common, "class").withColumn("spare", spare.cast("int")).where("spare >= 0")
+
+    sizes = known.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    members = F.coalesce("members", F.lit(1))
+    part = F.pmod(F.xxhash64("class"), F.ceil(members / GROUP_MEMBERS))
+    grouped = grouped.join(sizes, "root", "left").select(
+        "class", "tokens", F.struct(members.alias("members"), "root").alias("rank"), F.xxhash64("root", part).alias("group"),
+        F.slice("common.token", F.lit(1), F.col("spare") + 1).alias("rarest"),
     )
     grouped = scratch.store(grouped, "grouped", large=True)
 
-    matrix = grouped.select("group", "rank", F.explode("least").alias("token")).distinct()
-    queries = grouped.select("class", F.col("rank").alias("own"), F.explode("least").alias("token"))
+    matrix = grouped.select("group", "rank", F.explode("rarest").alias("token")).distinct()
+    queries = grouped.select("class", F.col("rank").alias("own"), F.explode("rarest").alias("token"))
     tries = queries.join(matrix, "token").where("own < rank").select("class", "group").distinct()
     tries = scratch.store(tries, "tries", large=True)
     buckets = grouped.count() // MEMBERS_AT_ONCE + 1
 
     def open_groups(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found, by_group = [], dict(list(members.groupby("group")))
-        for name, asking in queries.groupby("asked"):
+        for name, asking in queries.explode("asked").groupby("asked"):
             names, tokens = asking["query"].tolist(), asking["query_tokens"].tolist()
             group = by_group[name]
             inside = group["class"].tolist()
@@ -248,7 +257,9 @@ def _links_across_groups(sets: DataFrame, known: DataFrame, threshold: int, scra
                     found.append((names[q], inside[m]))
         return pd.DataFrame(found, columns=["a", "b"])
 
-    asking = tries.join(grouped.select("class", "tokens"), "class").toDF("query", "asked", "query_tokens")
+    # A document's tokens travel once to each bucket of groups, however many of them it is tried on.
+    asking = tries.groupBy("class", F.pmod("group", F.lit(buckets)).alias("bucket")).agg(F.collect_list("group").alias("asked"))
+    asking = asking.join(grouped.select("class", "tokens"), "class").toDF("query", "bucket", "asked", "query_tokens")
     opened = grouped.join(tries.select("group").distinct(), "group", "left_semi").select("group", "class", "tokens")
     opened = opened.groupBy(F.pmod("group", F.lit(buckets)))
-    return opened.cogroup(asking.groupBy(F.pmod("asked", F.lit(buckets)))).applyInPandas(open_groups, f"a {node}, b {node}")
+    return opened.cogroup(asking.groupBy("bucket")).applyInPandas(open_groups, f"a {node}, b {node}")
