@@ -145,12 +145,42 @@ class CohortGraph:
     def stays(self) -> DataFrame:
         return _stay_nodes(self.patients_and_stays)
 
+    def nodes(self) -> dict[str, DataFrame]:
+        """One table per label: the nodes' properties and a text id.
+
+        Infections and labs have no key, so each row is numbered when its table
+        is computed. Store the tables before taking edges from them.
+        """
+        number = F.monotonically_increasing_id().cast("string").alias("id")
+        return {
+            "Patient": self.patients.select(_text("subject_id").alias("id"), "*"),
+            "ICUStay": self.stays.select(_text("stay_id").alias("id"), "*"),
+            "InfectionDiagnosis": self.infections.select(number, "*"),
+            "LabEvent": self.labs.select(number, "*"),
+        }
+
     def restricted(self, subjects: DataFrame) -> "CohortGraph":
         """The same graph with patient nodes limited to ``subjects``."""
         ids = subjects.select("subject_id")
         return CohortGraph(self.patients_and_stays.join(ids, "subject_id", "left_semi"), self.infections, self.labs)
 
 
+def graph_edges(patients_and_stays: DataFrame, nodes: dict[str, DataFrame]) -> DataFrame:
+    """All edges as (relation, src_label, src, dst_label, dst), with the ids of the stored node tables."""
+
+    def edges(relation: str, src_label: str, dst_label: str, pairs: DataFrame) -> DataFrame:
+        src, dst = pairs.columns
+        return pairs.select(
+            F.lit(relation).alias("relation"), F.lit(src_label).alias("src_label"), _text(src).alias("src"),
+            F.lit(dst_label).alias("dst_label"), _text(dst).alias("dst"),
+        )
+
+    admitted = edges("ADMITTED_TO", "Patient", "ICUStay", patients_and_stays.select("subject_id", "stay_id").distinct())
+    infected = edges("HAS_INFECTION", "ICUStay", "InfectionDiagnosis", nodes["InfectionDiagnosis"].select("stay_id", "id"))
+    tested = edges("HAS_LAB_EVENT", "ICUStay", "LabEvent", nodes["LabEvent"].select("stay_id", "id"))
+    return admitted.unionByName(infected).unionByName(tested)
+
+
 def _infections_per_stay(g: CohortGraph) -> DataFrame:
     return g.infections.groupBy("stay_id").agg(F.count(F.lit(1)).alias("_infections"))
 

@@ -162,6 +162,20 @@ def export_graph_files(
     return quality.row_count_report(counts, name_column="file_name").withColumnRenamed("row_count", "line_count")
 
 
+def write_graph(g: graph.CohortGraph, store: TableStore) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Stores one node table per label and one table of all edges, and returns both."""
+    nodes = {label: store.replace(table, GRAPH, f"node_{label.lower()}") for label, table in g.nodes().items()}
+    return nodes, store.replace(graph.graph_edges(g.patients_and_stays, nodes), GRAPH, "edges")
+
+
+def graph_edges(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Writes the cohort graph's node tables and its single edge table, and returns the edges."""
+    store = store or TableStore.for_input(spark, data_dir)
+    d = Derived.of(spark, data_dir)
+    d.graph_patients_and_stays = store.replace(d.graph_patients_and_stays, GRAPH, "patients_and_stays")
+    return write_graph(d.graph, store)[1]
+
+
 def build_cohort_graph(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Exports the graph files, reads them back as text and writes the node and edge tables.
 
@@ -174,11 +188,10 @@ def build_cohort_graph(spark: SparkSession, data_dir: str, store: TableStore | N
     export_graph_files(spark, data_dir, store, d)
     files = {name: read_named_csv(spark, store.current_path(GRAPH, f"export/{name}")) for name in GRAPH_FILES}
     pas = store.replace(graph.graph_patients_and_stays(files["icu_cohort.csv"]), GRAPH, "patients_and_stays")
-    infections = store.replace(graph.graph_infections(files["infections.csv"], pas), GRAPH, "has_infection")
-    labs = store.replace(graph.graph_lab_events(files["sofa_labs.csv"], pas), GRAPH, "has_lab_event")
-    g = graph.CohortGraph(pas, infections, labs)
-    store.replace(g.patients, GRAPH, "node_patient")
-    store.replace(g.stays, GRAPH, "node_icustay")
+    infections = graph.graph_infections(files["infections.csv"], pas)
+    labs = graph.graph_lab_events(files["sofa_labs.csv"], pas)
+    nodes, _ = write_graph(graph.CohortGraph(pas, infections, labs), store)
+    infections, labs = nodes["InfectionDiagnosis"], nodes["LabEvent"]
     store.replace(graph.duplicate_keys(d.patients_clean, d.icustays_clean), GRAPH, "duplicate_keys")
     counts = [
         ("Patient", "node", pas.select("subject_id").distinct()),

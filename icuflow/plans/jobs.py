@@ -258,6 +258,7 @@ build_sepsis_candidates = builds.build_sepsis_candidates
 refresh_star_schema = builds.refresh_star_schema
 export_graph_files = builds.export_graph_files
 build_cohort_graph = builds.build_cohort_graph
+graph_edges = builds.graph_edges
 compare_cohort_answers = builds.compare_cohort_answers
 
 
@@ -265,6 +266,7 @@ compare_cohort_answers = builds.compare_cohort_answers
 load_lab_files = loads.load_lab_files
 lab_file_rejects = loads.lab_file_rejects
 lab_file_load_report = loads.lab_file_load_report
+lab_file_load_history = loads.lab_file_load_history
 upsert_lab_batch = loads.upsert_lab_batch
 refresh_with_staged_labs = loads.refresh_with_staged_labs
 sepsis_candidate_changes = loads.sepsis_candidate_changes

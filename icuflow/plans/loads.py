@@ -75,6 +75,14 @@ def lab_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab_files.load_report(drops, lab_files.parse_lab_files(drops))
 
 
+def lab_file_load_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One row per quarter-hourly load run that found new files, from the stored reports of the runs."""
+    store = store or TableStore.for_input(spark, data_dir)
+    drops = RawTables(spark, data_dir).lab_file_drops
+    reports = lab_files.reports_by_run(drops, lab_file_load_report(spark, data_dir))
+    return lab_files.load_history(store.replace(reports, BRONZE, "lab_file_load_runs"))
+
+
 def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merges the staged lab batch into the cleaned organ-score labs and writes a new version.
 

@@ -17,7 +17,7 @@ inside quotes, an empty field (quoted or not) is null, times are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.sources.bronze import RAW_SCHEMAS, RAW_WIDTHS
@@ -36,6 +36,9 @@ WELL_FORMED_PATTERN = r"^(?:" + _QUOTED + "|" + _PLAIN + r")(?:,(?:" + _QUOTED +
 # One field with the comma before it (a comma is prefixed to the record).
 FIELD_PATTERN = r",(" + _QUOTED + r"|[^,\"]*+)"
 
+RUN_EVERY = "15 minutes"
+
+
 def matches_load_pattern(path: Column, pattern: str = LAB_FILE_PATTERN) -> Column:
     """True when the whole path matches the pattern, case-sensitively."""
     return path.rlike(f"^(?:{pattern})$")
@@ -141,3 +144,25 @@ def load_report(drops: DataFrame, parsed: DataFrame, pattern: str = LAB_FILE_PAT
     return joined.select(
         "path", F.col("_loaded").cast("int").alias("loaded"), count("records"), count("accepted"), count("rejected")
     )
+
+
+def reports_by_run(drops: DataFrame, report: DataFrame) -> DataFrame:
+    """The report's loaded files with run_at, the start of the run that loads each.
+
+    Runs start every quarter hour and load what has arrived by then. Files
+    without an arrival time are seen by no run.
+    """
+    arrived = drops.where("arrived_at IS NOT NULL").groupBy("path").agg(F.min("arrived_at").cast("timestamp_ntz").alias("_arrived"))
+    arrived = arrived.withColumn("_quarter", F.window("_arrived", RUN_EVERY))
+    run_at = F.when(F.col("_arrived") == F.col("_quarter.start"), F.col("_arrived")).otherwise(F.col("_quarter.end")).alias("run_at")
+    return report.where("loaded = 1").join(arrived, "path").select(run_at, "path", "records", "accepted", "rejected")
+
+
+def load_history(reports: DataFrame) -> DataFrame:
+    """Per run: files loaded, files skipped because an earlier run loaded them, and record counts."""
+    runs = reports.groupBy("run_at").agg(
+        F.count(F.lit(1)).alias("files_loaded"), *[F.sum(c).alias(c) for c in ("records", "accepted", "rejected")]
+    )
+    earlier = Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.coalesce(F.sum("files_loaded").over(earlier), F.lit(0)).alias("files_skipped")
+    return runs.select("run_at", "files_loaded", skipped, "records", "accepted", "rejected")

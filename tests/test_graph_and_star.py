@@ -23,13 +23,31 @@ def test_graph_from_exported_files_equals_direct_graph(spark, tmp_path, data_roo
     d = Derived.of(spark, data_dir)
     for stored, direct in (
         ("patients_and_stays", d.graph_patients_and_stays),
-        ("has_infection", d.graph_infections),
-        ("has_lab_event", d.graph_lab_events),
+        ("node_infectiondiagnosis", d.graph_infections),
+        ("node_labevent", d.graph_lab_events),
     ):
         from_files = store.read(builds.GRAPH, stored).select(*direct.columns)
         assert spark_rows(from_files)[1] == spark_rows(direct)[1], stored
 
 
+def test_edges_join_the_stored_nodes(spark, tmp_path, data_root):
+    data_dir, store = f"{data_root}/odd", TableStore(spark, str(tmp_path / "layers"))
+    edges = builds.graph_edges(spark, data_dir, store)
+    d = Derived.of(spark, data_dir)
+    expected = {
+        "ADMITTED_TO": d.graph_patients_and_stays.count(),
+        "HAS_INFECTION": d.graph_infections.count(),
+        "HAS_LAB_EVENT": d.graph_lab_events.count(),
+    }
+    counts = edges.groupBy("relation").agg(F.count("*"), F.countDistinct("src", "dst")).collect()
+    assert {r[0]: r[1] for r in counts} == {r[0]: r[2] for r in counts} == {k: n for k, n in expected.items() if n}
+    for end in ("src", "dst"):
+        for (label,) in edges.select(f"{end}_label").distinct().collect():
+            nodes = store.read(builds.GRAPH, f"node_{label.lower()}").select(F.col("id").alias(end))
+            assert nodes.count() == nodes.distinct().count()
+            assert edges.where(F.col(f"{end}_label") == label).join(nodes, end, "left_anti").isEmpty()
+
+
 def cohort_rows(spark, rows):
     return spark.createDataFrame(
         rows, "subject_id bigint, hadm_id bigint, stay_id bigint, gender string, anchor_age bigint, race string"

@@ -136,3 +136,20 @@ def test_a_record_with_an_unclosed_quote_keeps_its_text(spark):
     body = 'header\n1,2\n3,"x",4,"never closed,\nand more\n'
     files = spark.createDataFrame([("p", None, body)], "path string, arrived_at timestamp, body string")
     assert [r.raw for r in lab_files.split_records(files).orderBy("record_no").collect()] == ["1,2", '3,"x",4,"never closed,\nand more']
+
+
+def test_history_of_quarter_hourly_runs(spark):
+    day = dt.datetime(2026, 3, 1)
+    arrivals = {"a": "10:00:00.000000", "b": "10:00:00.000001", "c": "10:15:00.000000", "d": "11:59:59.000000", "decoy": "10:20:00.000000"}
+    files = [(path, dt.datetime.combine(day, dt.time.fromisoformat(at)), "") for path, at in arrivals.items()]
+    drops = spark.createDataFrame([*files, ("no arrival", None, "")], "path string, arrived_at timestamp_ntz, body string")
+    report = spark.createDataFrame(
+        [("a", 1, 5, 4, 1), ("b", 1, 3, 3, 0), ("c", 1, 2, 0, 2), ("d", 1, 0, 0, 0), ("decoy", 0, None, None, None), ("no arrival", 1, 9, 9, 0)],
+        "path string, loaded int, records bigint, accepted bigint, rejected bigint",
+    )
+    history = lab_files.load_history(lab_files.reports_by_run(drops, report)).orderBy("run_at").collect()
+    assert [tuple(run) for run in history] == [
+        (day.replace(hour=10), 1, 0, 5, 4, 1),
+        (day.replace(hour=10, minute=15), 2, 1, 5, 3, 2),
+        (day.replace(hour=12), 1, 3, 0, 0, 0),
+    ]
