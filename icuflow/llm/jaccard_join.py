@@ -217,8 +217,10 @@ def _links_across_groups(sets: DataFrame, known: DataFrame, threshold: int, scra
     those are left out. Of the others, similar ones share one of their rarest
     such tokens: as many as may still be missing, and one more. The matrix of
     those tokens and the groups that hold them yields the groups to try for each
-    document. The documents of smaller groups look into larger ones, and not the
-    other way round.
+    document: in order of rarity, the first token that two sets share bounds their
+    overlap by what follows it in either, and that must suffice for both sizes.
+    The documents of smaller groups look into larger ones, and not the other way
+    round.
     """
     node = sets.schema["class"].dataType.simpleString()
     grouped = sets.join(known.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
@@ -234,13 +236,18 @@ def _links_across_groups(sets: DataFrame, known: DataFrame, threshold: int, scra
     part = F.pmod(F.xxhash64("class"), F.ceil(members / GROUP_MEMBERS))
     grouped = grouped.join(sizes, "root", "left").select(
         "class", "tokens", F.struct(members.alias("members"), "root").alias("rank"), F.xxhash64("root", part).alias("group"),
-        F.slice("common.token", F.lit(1), F.col("spare") + 1).alias("rarest"),
+        F.size("common").alias("common"), F.slice("common.token", F.lit(1), F.col("spare") + 1).alias("rarest"),
     )
     grouped = scratch.store(grouped, "grouped", large=True)
 
-    matrix = grouped.select("group", "rank", F.explode("rarest").alias("token")).distinct()
-    queries = grouped.select("class", F.col("rank").alias("own"), F.explode("rarest").alias("token"))
-    tries = queries.join(matrix, "token").where("own < rank").select("class", "group").distinct()
+    # Similar sets: (100 + threshold) * overlap >= threshold * (size + other size). With at most the tokens from
+    # here on shared, "room" is what that leaves for threshold * other size.
+    cells = grouped.select("class", "group", "rank", F.size("tokens").alias("size"), "common", F.posexplode("rarest").alias("at", "token"))
+    cells = cells.withColumn("room", (100 + threshold) * (F.col("common") - F.col("at")) - threshold * F.col("size"))
+    matrix = cells.groupBy("group", "rank", "token").agg(F.min("size").alias("least"), F.max("room").alias("group_room"))
+    queries = cells.select("class", F.col("rank").alias("own"), "token", "size", "room")
+    fits = (F.col("room") >= threshold * F.col("least")) & (F.col("group_room") >= threshold * F.col("size"))
+    tries = queries.join(matrix, "token").where((F.col("own") < F.col("rank")) & fits).select("class", "group").distinct()
     tries = scratch.store(tries, "tries", large=True)
     buckets = grouped.count() // MEMBERS_AT_ONCE + 1
 
