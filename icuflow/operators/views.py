@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Names under which the two analytics views are published.
+SEPSIS_VIEW = "v_sepsis_analytics"
+SOFA_LAB_VIEW = "v_sofa_lab_analytics"
+
 
 def sepsis_analytics_view(candidates: DataFrame, dim_patient: DataFrame, dim_admission: DataFrame) -> DataFrame:
     """Candidates with patient demographics and admission outcome; never multiplies rows."""

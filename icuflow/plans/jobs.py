@@ -218,14 +218,14 @@ def nearest_stay_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Views and dashboards
-def sepsis_analytics_view(spark: SparkSession, data_dir: str, view_name: str = "v_sepsis_analytics") -> DataFrame:
+def sepsis_analytics_view(spark: SparkSession, data_dir: str, view_name: str = views.SEPSIS_VIEW) -> DataFrame:
     """Publishes the candidate analytics view over the tables as they are now."""
     d = _d(spark, data_dir)
     views.sepsis_analytics_view(d.sepsis_candidates, d.dim_patient, d.dim_admission).createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 
-def sofa_lab_analytics_view(spark: SparkSession, data_dir: str, view_name: str = "v_sofa_lab_analytics") -> DataFrame:
+def sofa_lab_analytics_view(spark: SparkSession, data_dir: str, view_name: str = views.SOFA_LAB_VIEW) -> DataFrame:
     """Publishes the lab analytics view over the tables as they are now."""
     d = _d(spark, data_dir)
     view = views.sofa_lab_analytics_view(d.fact_sofa_lab, d.dim_patient, d.dim_admission, d.dim_stay)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icuflow.functions.keys import run_time
-from icuflow.operators import clean, incremental, summary
+from icuflow.operators import clean, incremental, summary, views
 from icuflow.plans import builds
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
@@ -118,16 +118,21 @@ def refresh_with_staged_labs(spark: SparkSession, data_dir: str, store: TableSto
     """Loads the staged lab files, merges them and rebuilds every later table; returns the sepsis candidates.
 
     Rejected records are quarantined by the load. The star schema, the alert
-    outbox, the stay summary and the candidates all follow the merged labs.
+    outbox, the stay summary and the candidates all follow the merged labs, and
+    both analytics views are published over the tables stored here.
     """
     store = store or TableStore.for_input(spark, data_dir)
     load_staged_lab_files(RawTables(spark, data_dir).lab_file_drops, store)
     d = Derived.of(spark, data_dir)
     d.labevents_sofa_clean = upsert_lab_batch(spark, data_dir, store)
-    builds.write_star_schema(RawTables(spark, data_dir), d.labevents_sofa_clean, store, run_time())
+    fact = builds.write_star_schema(RawTables(spark, data_dir), d.labevents_sofa_clean, store, run_time())
     d.scored_labs = store.replace(d.scored_labs, builds.GOLD, "sofa_lab_fact")
     d.sofa_stay_summary = store.replace(d.sofa_stay_summary, builds.GOLD, "sofa_stay_summary")
-    return store.replace(d.sepsis_candidates, builds.GOLD, "sepsis_candidates")
+    candidates = store.replace(d.sepsis_candidates, builds.GOLD, "sepsis_candidates")
+    patients, admissions, stays = (store.read(builds.GOLD, name) for name in ("dim_patient", "dim_admission", "dim_stay"))
+    views.sepsis_analytics_view(candidates, patients, admissions).createOrReplaceTempView(views.SEPSIS_VIEW)
+    views.sofa_lab_analytics_view(fact, patients, admissions, stays).createOrReplaceTempView(views.SOFA_LAB_VIEW)
+    return candidates
 
 
 def sepsis_candidate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
