@@ -21,9 +21,22 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+# Looks ahead from every possible start, since words around the number can look like parts of it.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b))")
 ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+#: Characters of an account number by country; those of other countries may have any length.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 #: Words within CONTEXT_CHARS before a span that make its kind likelier.
 CONTEXT = {
     "email": ("mail", "contact", "write"),
@@ -72,12 +85,29 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", last)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that end with a word, have their country's length and pass the checksum; the longest at each start."""
+    last = 0
+    for m in IBAN.finditer(text):
+        if m.start() < last:
+            continue
+        words = m[1].split(" ")
+        for n in range(len(words), 0, -1):
+            number = "".join(words[:n])
+            if len(number) < 15:
+                break
+            if IBAN_LENGTHS.get(number[:2], len(number)) == len(number) and mod97(number):
+                last = m.start() + len(number) + n - 1
+                yield m.start(), last
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
 def proposed_spans(text: str) -> Iterator[tuple[int, int, str]]:
-    """Leftmost non-overlapping matches of each kind that pass its checks; a failed match is not tried again."""
+    """Leftmost non-overlapping matches of each kind that pass its checks; of base kinds, a failed match is not tried again."""
     for start, end in _emails(text):
         yield start, end, "email"
     for m in IP.finditer(text):
@@ -89,9 +119,8 @@ def proposed_spans(text: str) -> Iterator[tuple[int, int, str]]:
     for m in PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield *m.span(), "phone"
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield *m.span(), "iban"
+    for start, end in _ibans(text):
+        yield start, end, "iban"
     for m in ID_NUMBER.finditer(text):
         yield *m.span(), "id_number"
 

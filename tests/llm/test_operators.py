@@ -207,6 +207,22 @@ def test_checksums_confirm_added_kinds(spark):
     assert found == {0: ["iban"], 1: ["id_number"], 2: [], 3: [], 4: [], 5: []}
 
 
+@pytest.mark.parametrize(
+    "before, number, after",
+    # Published sample numbers between made-up words that look like parts of them.
+    [
+        ("IBAN ", "DE89370400440532013000", " BIC COBADEFFXXX"),
+        ("", "GB82 WEST 1234 5698 7654 32", " 100 EUR"),
+        ("ORDER AB12 ", "DE89 3704 0044 0532 0130 00", " 7"),
+        ("IBAN ", "NO93 8601 1117 947", " NOK 250 DUE 2024"),
+        ("IBAN ", "MA64 0115 1900 0001 2050 0053 4921", " MAD"),
+    ],
+)
+def test_account_numbers_end_before_similar_words(before, number, after):
+    spans = [(s.start, s.end) for s in find_personal_data(before + number + after) if s.kind == "iban"]
+    assert spans == [(len(before), len(before + number))]
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
