@@ -20,8 +20,11 @@ from icuflow.llm.phrase_dedup import remove_repeated_passages
 from icuflow.llm.pii import BASE_KINDS, personal_data
 from icuflow.llm.repeat_dedup import remove_repeated_strings
 from icuflow.llm.sharding import shard_documents
+from icuflow.llm.source_audit import source_divergence
 from icuflow.llm.toxicity import learn_toxicity, score_toxicity
 from icuflow.llm.url_filter import Rule, judge_addresses
+from icuflow.llm.vector_join import similar_vectors
+from icuflow.llm.whitening import in_steps, whiten
 
 SHARDS = 40
 ADDRESS_RULES = (
@@ -32,6 +35,8 @@ ADDRESS_RULES = (
 )
 #: One document in so many is held out from learning, by the checksum of its id.
 HELD_OUT_ONE_IN = 5
+#: Embedding entries are whitened in steps of 1/64, counted from a number that keeps them positive.
+ENTRY_STEPS, ENTRY_OFFSET = 64, 1_000_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +121,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*BASE_KINDS)).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, and which one of each stays."""
+    found = similar_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading whitened components of every embedding."""
+    vectors = table(spark, data_dir, "embeddings")
+    return whiten(vectors.select("vec_id", in_steps("embedding", ENTRY_STEPS, ENTRY_OFFSET).alias("x")))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms typical of each."""
+    return source_divergence(table(spark, data_dir, "documents"))
