@@ -32,13 +32,25 @@ def terms_of(text: str) -> list[bytes]:
     return text.encode().translate(LETTERS).split()
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each distinct text of a language with the copies that its sources have: lang, text, sources.
+
+    Copies are counted by the texts' digests, so that only one copy of a text travels.
+    """
+    docs = docs.withColumn("digest", F.sha2("text", 256))
+    copies = docs.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("copies"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
+    texts = docs.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
+    return texts.join(copies, ["lang", "digest"]).select("lang", "text", "sources")
+
+
 def count_terms(docs: DataFrame) -> DataFrame:
-    """Occurrences of each term and the documents that hold it: lang, source, term, occurrences, documents.
+    """Terms of each language with the documents that hold them and all their occurrences.
 
-    Each distinct text of a language is split once, however many copies its sources have.
+    Columns: lang, term, documents, occurrences, and by_source, which lists the
+    occurrences in each source that uses the term. Each distinct text is split
+    once, however many copies its sources have.
     """
-    copies = docs.groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("copies"))
-    texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -54,8 +66,12 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 rows = [(lang, source, term.decode(), times * n, times * documents[term]) for term, n in occurrences.items()]
                 yield pd.DataFrame(rows, columns=["lang", "source", "term", "occurrences", "documents"])
 
-    counted = texts.mapInPandas(count, "lang string, source string, term string, occurrences long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    counted = distinct_texts(docs).mapInPandas(count, "lang string, source string, term string, occurrences long, documents long")
+    # Each task has added up its own texts. Dealt by term, the rest needs no further shuffle.
+    totals = [F.sum(column).alias(column) for column in ("documents", "occurrences")]
+    by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(*totals)
+    listed = F.collect_list(F.struct("source", "occurrences")).alias("by_source")
+    return by_source.groupBy("lang", "term").agg(*totals, listed)
 
 
 def share(occurrences: Column, all_occurrences: Column, terms: Column) -> Column:
@@ -68,32 +84,42 @@ def divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _against_all_terms(terms: DataFrame, groups: DataFrame) -> DataFrame:
+def _against_all_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """Per language and ordered pair of sources, the sum of ``divergence`` over all terms that the language keeps.
 
-    ``terms`` lists only the terms that a source uses, with their share ``p``;
-    all others have the share ``unused`` of their source. Everything is added
-    relative to a pair of sources that use no term.
+    Everything is added relative to a pair of sources that use no term. Terms
+    with equal occurrences count alike, so they are grouped before any share is
+    worked out.
     """
-    one, two = (groups.select("lang", F.col("source").alias(s), F.col("unused").alias(f"unused_{s}"), "terms") for s in ("a", "b"))
-    pairs = one.join(two.drop("terms"), "lang").where("a <> b")
+
+    def side(name: str) -> DataFrame:
+        return groups.select("lang", *[F.col(c).alias(f"{c}_{name}") for c in ("source", "size", "unused")], "terms")
+
+    def share_of(name: str) -> Column:
+        return share(F.col(f"occurrences_{name}"), F.col(f"size_{name}"), F.col("terms"))
+
+    pairs = side("a").join(side("b").drop("terms"), "lang").where("source_a <> source_b")
     neither = divergence(F.col("unused_a"), F.col("unused_b"))
-    base = pairs.select("lang", "a", "b", (F.col("terms") * neither).alias("value"))
+    base = pairs.select("lang", "source_a", "source_b", (F.col("terms") * neither).alias("value"))
 
-    # A term that one source uses counts against the other's unused share. Terms of equal share count alike.
-    levels = terms.groupBy("lang", F.col("source").alias("a"), "p").agg(F.count(F.lit(1)).alias("n")).join(pairs, ["lang", "a"])
+    used = kept.select("lang", F.inline("by_source"), "by_source").withColumnsRenamed({"source": "source_a", "occurrences": "occurrences_a"})
+    # A term that one source uses counts against the other's unused share.
+    levels = used.groupBy("lang", "source_a", "occurrences_a").agg(F.count(F.lit(1)).alias("n"))
+    levels = levels.join(pairs, ["lang", "source_a"]).withColumn("p", share_of("a"))
     forth = divergence(F.col("p"), F.col("unused_b")) - neither
     back = divergence(F.col("unused_b"), F.col("p")) - divergence(F.col("unused_b"), F.col("unused_a"))
-    both_ways = F.array(F.struct("a", "b", (F.col("n") * forth).alias("value")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), (F.col("n") * back).alias("value")))
-    alone = levels.select("lang", F.inline(both_ways))
+    alone = levels.select("lang", "source_a", "source_b", (F.col("n") * forth).alias("value")).unionAll(
+        levels.select("lang", "source_b", "source_a", (F.col("n") * back).alias("value"))
+    )
 
     # Where both use it, those two amounts give way to the real one.
-    used = terms.select("lang", "term", F.col("source").alias("a"), "p", F.col("unused").alias("unused_a"))
-    other = terms.select("lang", "term", F.col("source").alias("b"), F.col("p").alias("q"), F.col("unused").alias("unused_b"))
-    both = used.join(other, ["lang", "term"]).where("a <> b")
+    both = used.select("lang", "source_a", "occurrences_a", F.inline("by_source")).where("source_a <> source")
+    both = both.withColumnsRenamed({"source": "source_b", "occurrences": "occurrences_b"})
+    both = both.groupBy("lang", "source_a", "source_b", "occurrences_a", "occurrences_b").agg(F.count(F.lit(1)).alias("n"))
+    both = both.join(pairs, ["lang", "source_a", "source_b"]).withColumns({"p": share_of("a"), "q": share_of("b")})
     real = divergence(F.col("p"), F.col("q")) - divergence(F.col("p"), F.col("unused_b")) - divergence(F.col("unused_a"), F.col("q")) + neither
-    together = both.select("lang", "a", "b", real.alias("value"))
-    return base.unionAll(alone).unionAll(together).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    together = both.select("lang", "source_a", "source_b", (F.col("n") * real).alias("value"))
+    return base.unionAll(alone).unionAll(together).groupBy("lang", "source_a", "source_b").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -110,24 +136,21 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     """
     scratch = Scratch(docs.sparkSession, "sources")
     docs = docs.select(*[text_of(column).alias(column) for column in ("lang", "source", "text")])
-    counted = scratch.store(count_terms(docs), "terms")
-    kept = counted.groupBy("lang", "term").agg(F.sum("occurrences").alias("all"), F.sum("documents").alias("documents"))
-    kept = scratch.store(kept.where(F.col("documents") >= least_documents).drop("documents"), "kept")
+    kept = scratch.store(count_terms(docs).where(F.col("documents") >= least_documents), "terms")
 
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all").alias("lang_size"))
-    used = counted.drop("documents").join(kept, ["lang", "term"])
-    sizes = used.groupBy("lang", "source").agg(F.sum("occurrences").alias("size"))
+    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("occurrences").alias("lang_size"))
+    sizes = kept.select("lang", F.inline("by_source")).groupBy("lang", "source").agg(F.sum("occurrences").alias("size"))
     groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.na.fill(0, ["size", "terms", "lang_size"])
     unused = F.when(F.col("terms") > 0, share(F.lit(0), F.col("size"), F.col("terms"))).otherwise(1)
     groups = scratch.store(groups.withColumn("unused", unused), "groups")
 
-    used = used.join(groups, ["lang", "source"]).withColumns(
-        {"p": share(F.col("occurrences"), F.col("size"), F.col("terms")), "q": share(F.col("all"), F.col("lang_size"), F.col("terms"))}
-    )
-    used = scratch.store(used.select("lang", "source", "term", "p", "q", "unused"), "used")
-
-    pairs = _against_all_terms(used, groups).select("lang", F.col("a").alias("source"), F.lit("pair").alias("part"), F.col("b").alias("item"), "value")
-    typical = used.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), divergence(F.col("p"), F.col("q")).alias("value"))
+    pairs = _against_all_terms(kept, groups).toDF("lang", "source", "item", "value").withColumn("part", F.lit("pair"))
+    used = kept.select("lang", "term", F.col("occurrences").alias("all"), F.inline("by_source")).join(groups, ["lang", "source"])
+    p = share(F.col("occurrences"), F.col("size"), F.col("terms"))
+    q = share(F.col("all"), F.col("lang_size"), F.col("terms"))
+    typical = used.select("lang", "source", F.col("term").alias("item"), p.alias("p"), q.alias("q")).where("p > q")
+    typical = typical.select("lang", "source", "item", divergence(F.col("p"), F.col("q")).alias("value"), F.lit("term").alias("part"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).unionAll(typical.withColumn("rank", rank).where(F.col("rank") <= top_terms))
+    ranked = pairs.withColumn("rank", rank).unionByName(typical.withColumn("rank", rank).where(F.col("rank") <= top_terms))
+    return ranked.select("lang", "source", "part", "item", "value", "rank")
