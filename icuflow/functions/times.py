@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECOND_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+EXACT_TEXT_PATTERN = SECOND_TEXT_PATTERN.replace(r"\z", r"(?:\.[0-9]{1,6})?\z")
 
 
 def _minute_origin() -> Column:
@@ -38,6 +39,11 @@ def parse_second_text(text: Column) -> Column:
     return F.when(text.rlike(SECOND_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_exact_text(text: Column) -> Column:
+    """Time from 'YYYY-MM-DD HH:MM:SS' with up to six more digits for fractions of a second; null if not a valid time."""
+    return F.when(text.rlike(EXACT_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
+
+
 def parse_time_prefix(text: Column) -> Column:
     """Time from the first 19 characters of a text, as the graph loader reads times."""
     return parse_second_text(F.substring(text, 1, 19))

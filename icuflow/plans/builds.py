@@ -77,8 +77,12 @@ def build_sepsis_candidates(spark: SparkSession, data_dir: str, store: TableStor
     Writes the seven Silver tables, the scored labs, sofa_stay_summary and
     sepsis_candidates, and returns the stored candidate table.
     """
-    store = store or TableStore.for_input(spark, data_dir)
-    silver = write_silver(RawTables(spark, data_dir), store)
+    return write_sepsis_candidates(RawTables(spark, data_dir), store or TableStore.for_input(spark, data_dir))
+
+
+def write_sepsis_candidates(raw: RawTables, store: TableStore) -> DataFrame:
+    """Writes every table from the given raw ones to the sepsis candidates; returns the stored candidates."""
+    silver = write_silver(raw, store)
     scored = store.replace(scoring.score_sofa_labs(silver["labevents_sofa_clean"]), GOLD, "sofa_lab_fact")
     worst = summary.worst_component_scores(scored)
     stay_summary = store.replace(

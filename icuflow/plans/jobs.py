@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.operators import alerts, cohort, graph, quality, summary, views
+from icuflow.operators import alerts, cohort, graph, onset, quality, summary, views
 from icuflow.plans import builds, loads
 from icuflow.plans.derived import Derived
 from icuflow.sources.bronze import RAW_TABLES, RawTables
@@ -252,6 +252,19 @@ def stay_window_sepsis_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return summary.stay_window_sepsis_candidates(d.icustays_clean, d.scored_labs, d.infected_admissions, d.sepsis_candidates)
 
 
+def sepsis_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each infected stay first reaches the sepsis threshold."""
+    d = _d(spark, data_dir)
+    return onset.sepsis_onset(d.icustays_clean, d.scored_labs, d.infected_admissions)
+
+
+def hourly_organ_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organ scores of the past day at every hour of every stay, written as a table."""
+    d = _d(spark, data_dir)
+    store = TableStore.for_input(spark, data_dir)
+    return store.replace(onset.hourly_organ_scores(d.icustays_clean, d.scored_labs), builds.GOLD, "hourly_organ_scores")
+
+
 # Builds
 build_silver_layer = builds.build_silver_layer
 build_sepsis_candidates = builds.build_sepsis_candidates
@@ -268,6 +281,7 @@ lab_file_rejects = loads.lab_file_rejects
 lab_file_load_report = loads.lab_file_load_report
 lab_file_load_history = loads.lab_file_load_history
 upsert_lab_batch = loads.upsert_lab_batch
+build_from_source_files = loads.build_from_source_files
 refresh_with_staged_labs = loads.refresh_with_staged_labs
 sepsis_candidate_changes = loads.sepsis_candidate_changes
 

@@ -17,6 +17,7 @@ from icuflow.plans import builds
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
 from icuflow.sources.bronze import RawTables
+from icuflow.sources.source_files import load_source_files
 from icuflow.sources.store import TableStore
 
 BRONZE = "bronze"
@@ -135,6 +136,16 @@ def refresh_with_staged_labs(spark: SparkSession, data_dir: str, store: TableSto
     return candidates
 
 
+def build_from_source_files(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Loads the eight raw tables from compressed CSV files and builds the sepsis candidates from what was loaded.
+
+    ``source_dir`` holds the files as :data:`icuflow.sources.source_files.SOURCE_FILES`
+    names them. A rerun replaces every table.
+    """
+    store = store or TableStore.for_input(spark, source_dir)
+    return builds.write_sepsis_candidates(load_source_files(spark, source_dir, store), store)
+
+
 def sepsis_candidate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose total organ score changes once the staged labs are merged."""
     before, after = Derived.of(spark, data_dir), Derived.of(spark, data_dir)

@@ -107,7 +107,7 @@ class RawTables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_raw(self.spark, self.data_dir, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)

@@ -51,7 +51,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
     return (
         spark.read.schema(with_corrupt)
-        .options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE")
+        .options(header="true", quote='"', escape='"', multiLine="true", lineSep="\n", mode="PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
