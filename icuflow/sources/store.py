@@ -103,6 +103,11 @@ class TableStore:
         complete = [b.getName() for b in builds if fs.exists(self._hadoop_path(f"{b}/_SUCCESS"))]
         return f"{folder}/{max(complete)}" if complete else folder
 
+    def folders(self, path: str) -> list[str]:
+        """Names of what a folder holds; none if it does not exist."""
+        path, fs = self._file_system(path)
+        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
     def _hadoop_path(self, path: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 

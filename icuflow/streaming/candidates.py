@@ -66,9 +66,11 @@ def start_candidate_updates(
     maxima = summary.component_maxima(scored_lab_stream(lab_stream))
 
     def publish(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.persist()
         changed = cohort_rows.join(updated.select("subject_id", "hadm_id"), ["subject_id", "hadm_id"], "left_semi")
         rows = summary.sepsis_candidates(summary.sofa_stay_summary(changed, updated), changed, infected)
         write_batch(rows, changes_path, batch_id)
+        updated.unpersist()
         snapshot_if_due(updated.sparkSession, changes_path, CANDIDATE_KEYS, batch_id, snapshot_every)
 
     writer = (
@@ -91,10 +93,9 @@ def stream_sepsis_candidates(
     cohort_rows = paths.store.replace(d.icu_cohort, "streams", "stream_sepsis_candidates_cohort")
     infected = paths.store.replace(d.infected_admissions, "streams", "stream_sepsis_candidates_infected")
     labs = table_stream(spark, data_dir, "labevents", LABEVENTS_SCHEMA, max_files)
-    start_candidate_updates(
-        labs, cohort_rows, infected, paths.table("changes"), paths.checkpoint, snapshot_every=snapshot_every
-    )
-    return current_candidates(spark, paths.table("changes"))
+    changes = paths.change_log()
+    start_candidate_updates(labs, cohort_rows, infected, changes, paths.checkpoint, snapshot_every=snapshot_every)
+    return current_candidates(spark, changes)
 
 
 def start_first_day_updates(
@@ -156,5 +157,6 @@ def stream_first_day_sepsis(
     cohort_rows = paths.store.replace(d.icu_cohort, "streams", "stream_first_day_sepsis_cohort")
     weights = paths.store.replace(cohort.infection_weights(d.infection_diagnoses), "streams", "stream_first_day_sepsis_weights")
     labs = table_stream(spark, data_dir, "labevents", LABEVENTS_SCHEMA, max_files)
-    start_first_day_updates(labs, cohort_rows, weights, paths.table("changes"), paths.checkpoint, snapshot_every=snapshot_every)
-    return current_first_day_sepsis(spark, paths.table("changes"))
+    changes = paths.change_log()
+    start_first_day_updates(labs, cohort_rows, weights, changes, paths.checkpoint, snapshot_every=snapshot_every)
+    return current_first_day_sepsis(spark, changes)

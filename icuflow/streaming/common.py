@@ -1,15 +1,22 @@
-"""Stream sources, per-batch partitioned sinks and run helpers.
+"""Stream sources, sinks and run helpers.
 
-Every streaming sink here writes each micro-batch into its own
-``batch_id=N`` partition with dynamic partition overwrite. Spark replays a
-batch with the same id after a failure, so a replay rewrites exactly its own
-partition and never duplicates rows; progress is kept in the query's
-checkpoint folder, so a restart neither skips nor repeats input files.
+Streams of staged files keep a record of the files they have loaded beside
+their output (:class:`FileLoads`), so neither a restart nor a lost checkpoint
+loads a file twice or skips one.
+
+Streams with state write each micro-batch into its own ``batch_id=N``
+partition of a change log. Spark replays a batch with the same id after a
+failure, so a replay rewrites exactly its own partition. A change log belongs
+to one checkpoint: without the state in it, the log could not be continued, so
+a new checkpoint starts a new log.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +51,54 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batches written to ``path`` (empty with ``schema`` before the first batch)."""
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one before anything is written there."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # the folder does not exist until the first batch lands
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())]))
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+class FileLoads:
+    """The staged files that a stream has loaded, and the rows they gave.
+
+    Every load writes its rows under a ``load_id`` of its own and then, in a
+    single file, the names of the files it took. Only that makes its rows count:
+    what an interrupted load left behind is never read, and its files are
+    loaded again.
+    """
+
+    def __init__(self, spark: SparkSession, paths: "StreamPaths"):
+        self.spark = spark
+        self.paths = paths
+
+    def files(self) -> DataFrame:
+        """Loaded files: path and load_id."""
+        return read_or_empty(self.spark, self.paths.table("loaded_files"), "path string, load_id string")
+
+    def rows(self, name: str, schema: str) -> DataFrame:
+        """Rows of an output table that completed loads wrote."""
+        written = read_or_empty(self.spark, self.paths.table(name), f"{schema}, load_id string")
+        return written.join(self.files().select("load_id").distinct(), "load_id", "left_semi").drop("load_id")
+
+    def load_new(self, visible: DataFrame, outputs: Callable[[DataFrame], dict[str, DataFrame]], at_once: int | None = None) -> None:
+        """Loads the visible files (path, arrived_at, body) that are not loaded yet, in order of arrival and then of path.
+
+        ``outputs`` turns some files into rows for each output table. With
+        ``at_once``, so many files are loaded at a time.
+        """
+        while True:
+            new = visible.join(self.files(), "path", "left_anti")
+            if at_once:
+                first = new.select("path", "arrived_at").orderBy("arrived_at", "path").limit(at_once)
+                new = new.join(first.select("path"), "path", "left_semi")
+            if new.isEmpty():
+                return
+            load_id = uuid.uuid4().hex
+            for name, rows in outputs(new).items():
+                rows.write.parquet(f"{self.paths.table(name)}/load_id={load_id}")
+            taken = new.select("path", F.lit(load_id).alias("load_id"))
+            taken.coalesce(1).write.mode("append").parquet(self.paths.table("loaded_files"))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,6 +128,12 @@ class StreamPaths:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def change_log(self) -> str:
+        """Folder of the change log that belongs to the present checkpoint, or of a new one if there is no checkpoint."""
+        logs = [int(name.rsplit("-", 1)[1]) for name in self.store.folders(self.root) if re.fullmatch(r"changes-\d+", name)]
+        latest = max(logs, default=0)
+        return self.table(f"changes-{latest if self.store.folders(self.checkpoint) else latest + 1}")
+
 
 def run_to_end(writer, continuous: str | None = None):
     """Starts a stream writer once over all available input, or every ``continuous`` interval."""

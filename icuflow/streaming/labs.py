@@ -1,22 +1,24 @@
 """Streaming load, scoring and alerting of staged lab files.
 
-Staged files arrive as rows of the lab-file drop table. Each micro-batch
-parses its files as the batch load does, scores the accepted organ-score
-labs and appends them; rejected records go to the quarantine. Scoring is
-per record, so no state is needed and the result equals the batch job
-whatever the batch boundaries.
+Staged files arrive as rows of the lab-file drop table. The stream tells when
+some have arrived; each batch then takes every staged file that is visible and
+not loaded yet, in order of arrival. It parses them as the batch load does,
+scores the accepted organ-score labs and appends them; rejected records go to
+the quarantine. Scoring is per record, so no state is needed and the result
+equals the batch job whatever the batch boundaries.
 
 The alert feeds send each qualifying labevent_id once over the whole
 stream: within a batch the first record in stream order (arrival time, then
-path, then record position) wins, and ids already alerted by an earlier
-batch are removed with an anti join against the outbox.
+path, then record position) wins, and ids already in the outbox are removed
+with an anti join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from icuflow.functions.alerts import alert_message
 from icuflow.operators import clean, scoring
@@ -24,27 +26,20 @@ from icuflow.operators.ranking import first_per_key
 from icuflow.operators.scoring import SCORED_LAB_COLUMNS
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
-from icuflow.sources.bronze import LAB_FILE_DROPS_SCHEMA
-from icuflow.streaming.common import (
-    BATCH_ID,
-    StreamPaths,
-    read_batches,
-    run_to_end,
-    table_stream,
-    write_batch,
-)
+from icuflow.sources.bronze import LAB_FILE_DROPS_SCHEMA, read_raw
+from icuflow.streaming.common import FileLoads, StreamPaths, run_to_end, table_stream
 
 ORIGIN = ("arrived_at", "path", "record_no")
 
-ALERT_OUTBOX_COLUMNS = [
-    "labevent_id",
-    "subject_id",
-    "sofa_score",
-    "component",
-    "admission_type",
-    "admission_location",
-    "message",
-]
+SCORED_LABS = (
+    "labevent_id bigint, subject_id bigint, hadm_id bigint, itemid bigint, sofa_component string, charttime timestamp_ntz, "
+    "valuenum double, valueuom string, flag string, sofa_score int"
+)
+ALERT_OUTBOX = (
+    "labevent_id bigint, subject_id bigint, sofa_score int, component string, admission_type string, "
+    "admission_location string, message string"
+)
+ALERT_OUTBOX_COLUMNS = [field.split()[0] for field in ALERT_OUTBOX.split(", ")]
 
 
 def scored_batch(drops: DataFrame, pattern: str = lab_files.LAB_FILE_PATTERN) -> tuple[DataFrame, DataFrame]:
@@ -55,26 +50,38 @@ def scored_batch(drops: DataFrame, pattern: str = lab_files.LAB_FILE_PATTERN) ->
     return scored.select(*SCORED_LAB_COLUMNS, *ORIGIN), lab_files.rejected_records(parsed)
 
 
-def start_scored_labs(drop_stream: DataFrame, paths: StreamPaths, continuous: str | None = None):
-    """Appends each batch's scored labs and rejected records to per-batch partitions."""
-    scored_path, rejects_path = paths.table("scored_labs"), paths.table("lab_file_rejects")
+def start_file_loads(
+    arrivals: DataFrame,
+    visible: Callable[[], DataFrame],
+    paths: StreamPaths,
+    outputs: Callable[[DataFrame], dict[str, DataFrame]],
+    max_files: int | None = None,
+    continuous: str | None = None,
+):
+    """Loads staged files whenever the ``arrivals`` stream brings some; ``visible`` lists all that are there by then."""
+    loads = FileLoads(arrivals.sparkSession, paths)
+    writer = arrivals.writeStream.foreachBatch(lambda batch, batch_id: loads.load_new(visible(), outputs, max_files))
+    return run_to_end(writer.option("checkpointLocation", paths.checkpoint), continuous)
+
+
+def scored_labs_and_rejects(paths: StreamPaths) -> Callable[[DataFrame], dict[str, DataFrame]]:
+    """Turns staged files into the rows of ``scored_labs`` and ``lab_file_rejects``, parsing them once."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = paths.store.replace_temporary(lab_files.parse_lab_files(batch), "streams", f"_staging/{paths.root.rsplit('/', 1)[-1]}")
+    def outputs(drops: DataFrame) -> dict[str, DataFrame]:
+        parsed = paths.store.replace_temporary(lab_files.parse_lab_files(drops), "streams", f"_staging/{paths.root.rsplit('/', 1)[-1]}")
         accepted = lab_files.accepted_labs(parsed, with_origin=True)
         scored = scoring.score_sofa_labs(clean.clean_sofa_labs(accepted, carry=ORIGIN), carry=ORIGIN)
-        write_batch(scored.select(*SCORED_LAB_COLUMNS, *ORIGIN), scored_path, batch_id)
-        write_batch(lab_files.rejected_records(parsed), rejects_path, batch_id)
+        return {"scored_labs": scored.select(*SCORED_LAB_COLUMNS, *ORIGIN), "lab_file_rejects": lab_files.rejected_records(parsed)}
 
-    writer = drop_stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    return run_to_end(writer, continuous)
+    return outputs
 
 
 def stream_scored_labs(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Runs the scored-lab stream over the staged files of ``data_dir``; returns the scored table."""
     paths = StreamPaths(spark, "stream_scored_labs", data_dir)
-    start_scored_labs(table_stream(spark, data_dir, "lab_file_drops", LAB_FILE_DROPS_SCHEMA, max_files), paths)
-    return spark.read.parquet(paths.table("scored_labs")).select(*SCORED_LAB_COLUMNS)
+    arrivals = table_stream(spark, data_dir, "lab_file_drops", LAB_FILE_DROPS_SCHEMA, max_files)
+    start_file_loads(arrivals, lambda: read_raw(spark, data_dir, "lab_file_drops"), paths, scored_labs_and_rejects(paths), max_files)
+    return FileLoads(spark, paths).rows("scored_labs", SCORED_LABS)
 
 
 def first_alerts(scored: DataFrame, min_score: int = 2) -> DataFrame:
@@ -86,34 +93,22 @@ def first_alerts(scored: DataFrame, min_score: int = 2) -> DataFrame:
     )
 
 
-def start_alerts(
-    drop_stream: DataFrame,
-    paths: StreamPaths,
-    dim_admission: DataFrame,
-    infected: DataFrame | None = None,
-    continuous: str | None = None,
-):
-    """Alert feed: one outbox row per newly qualifying labevent_id, never resent.
+def new_alerts(sent: Callable[[], DataFrame], dim_admission: DataFrame, infected: DataFrame | None = None) -> Callable[[DataFrame], dict[str, DataFrame]]:
+    """Turns staged files into the ``outbox`` rows of labs that qualify and are not in it yet.
 
     ``dim_admission`` (and ``infected`` for the gated feed) are static
     tables, read from storage by each batch.
     """
-    outbox_path = paths.table("outbox")
-    outbox_schema = T.StructType([T.StructField("labevent_id", T.LongType())])
-    adm = dim_admission.select("hadm_id", "admission_type", "admission_location")
+    admissions = dim_admission.select("hadm_id", "admission_type", "admission_location")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        scored, _ = scored_batch(batch)
+    def outputs(drops: DataFrame) -> dict[str, DataFrame]:
+        scored, _ = scored_batch(drops)
         if infected is not None:
             scored = scored.join(infected.select("subject_id", "hadm_id"), ["subject_id", "hadm_id"], "left_semi")
-        candidates = first_alerts(scored)
-        sent = read_batches(batch.sparkSession, outbox_path, outbox_schema)
-        earlier = sent.where(F.col(BATCH_ID) < batch_id).select("labevent_id")
-        new = candidates.join(earlier, "labevent_id", "left_anti").join(adm, "hadm_id", "left")
-        write_batch(new.withColumn("message", alert_message()).select(*ALERT_OUTBOX_COLUMNS), outbox_path, batch_id)
+        new = first_alerts(scored).join(sent().select("labevent_id"), "labevent_id", "left_anti").join(admissions, "hadm_id", "left")
+        return {"outbox": new.withColumn("message", alert_message()).select(*ALERT_OUTBOX_COLUMNS)}
 
-    writer = drop_stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    return run_to_end(writer, continuous)
+    return outputs
 
 
 def _alert_job(spark: SparkSession, data_dir: str, job: str, gated: bool, max_files: int | None) -> DataFrame:
@@ -121,8 +116,11 @@ def _alert_job(spark: SparkSession, data_dir: str, job: str, gated: bool, max_fi
     d = Derived.of(spark, data_dir)
     dim_adm = paths.store.replace(d.dim_admission, "streams", f"{job}_dim_admission")
     infected = paths.store.replace(d.infected_admissions, "streams", f"{job}_infected") if gated else None
-    start_alerts(table_stream(spark, data_dir, "lab_file_drops", LAB_FILE_DROPS_SCHEMA, max_files), paths, dim_adm, infected)
-    return spark.read.parquet(paths.table("outbox")).select(*ALERT_OUTBOX_COLUMNS)
+    loads = FileLoads(spark, paths)
+    outputs = new_alerts(lambda: loads.rows("outbox", ALERT_OUTBOX), dim_adm, infected)
+    arrivals = table_stream(spark, data_dir, "lab_file_drops", LAB_FILE_DROPS_SCHEMA, max_files)
+    start_file_loads(arrivals, lambda: read_raw(spark, data_dir, "lab_file_drops"), paths, outputs, max_files)
+    return loads.rows("outbox", ALERT_OUTBOX)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -147,10 +145,12 @@ def stream_stage_folder(
 
     Files are read whole with their path and modification time, then go
     through the same per-batch parse, scoring and quarantine as the drop
-    table stream. Returns the streaming query; the scored table and the
-    quarantine are under ``StreamPaths(spark, 'stage_scored_labs', stage_dir)``.
+    table stream. Returns the streaming query; :class:`FileLoads` over
+    ``StreamPaths(spark, 'stage_scored_labs', stage_dir)`` reads the scored
+    table and the quarantine.
     """
-    from icuflow.sources.stage import stream_staged_files
+    from icuflow.sources.stage import read_staged_files, stream_staged_files
 
     paths = StreamPaths(spark, "stage_scored_labs", stage_dir, store, checkpoint)
-    return start_scored_labs(stream_staged_files(spark, stage_dir, max_files), paths, continuous)
+    arrivals = stream_staged_files(spark, stage_dir, max_files)
+    return start_file_loads(arrivals, lambda: read_staged_files(spark, stage_dir), paths, scored_labs_and_rejects(paths), max_files, continuous)

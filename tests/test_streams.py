@@ -36,6 +36,14 @@ def staged_input(tmp_path, source_dir, streamed, parts, upto=None):
     return str(data)
 
 
+def lose_checkpoint(spark, job, data):
+    """Moves the stream's checkpoint away, as if it were lost."""
+    from icuflow.streaming.common import StreamPaths
+
+    checkpoint = StreamPaths(spark, job, data).checkpoint.removeprefix("file:")
+    os.rename(checkpoint, f"{checkpoint}-lost")
+
+
 def rows_of(df, columns):
     return spark_rows(df.select(*columns))[1]
 
@@ -100,7 +108,7 @@ def test_first_day_stream_equals_batch(spark, tmp_path, source):
 
 
 def test_stage_folder_stream_scores_like_the_table(spark, tmp_path, source):
-    from icuflow.streaming.common import StreamPaths
+    from icuflow.streaming.common import FileLoads, StreamPaths
 
     rows = pq.read_table(f"{source}/lab_file_drops.parquet").to_pylist()
     stage_dir = tmp_path / "stage"
@@ -111,7 +119,7 @@ def test_stage_folder_stream_scores_like_the_table(spark, tmp_path, source):
         time.sleep(0.02)
     lab_streams.stream_stage_folder(spark, str(stage_dir), max_files=2)
     paths = StreamPaths(spark, "stage_scored_labs", str(stage_dir))
-    streamed = spark.read.parquet(paths.table("scored_labs"))
+    streamed = FileLoads(spark, paths).rows("scored_labs", lab_streams.SCORED_LABS)
     drops = spark.read.parquet(f"{source}/lab_file_drops.parquet")
     expected = scoring.score_sofa_labs(clean.clean_sofa_labs(lab_files.accepted_labs(lab_files.parse_lab_files(drops))))
     assert rows_of(streamed, expected.columns) == rows_of(expected, expected.columns)
@@ -171,7 +179,7 @@ def test_streams_read_from_snapshots_give_the_same_tables(spark, tmp_path, sourc
     flagged = candidate_streams.stream_first_day_sepsis(spark, data, max_files=1, snapshot_every=every)
     expected_q1 = jobs.first_day_sepsis(spark, source)
     assert rows_of(flagged, expected_q1.columns) == rows_of(expected_q1, expected_q1.columns)
-    changes = StreamPaths(spark, "stream_sepsis_candidates", data).table("changes")
+    changes = StreamPaths(spark, "stream_sepsis_candidates", data).change_log()
     snapshots = sorted(p.name for p in Path(changes.removeprefix("file:") + "_snapshots").iterdir() if p.name.startswith("snapshot_id="))
     assert snapshots == [f"snapshot_id={b}" for b in range(1, 5) if b % every == 0]
 
@@ -188,3 +196,52 @@ def test_a_new_output_location_starts_the_stream_afresh(spark, tmp_path, source)
             assert rows_of(flagged, expected.columns) == rows_of(expected, expected.columns), name
     finally:
         spark.conf.unset(OUTPUT_DIR_KEY)
+
+
+@pytest.mark.parametrize("job", ["stream_scored_labs", "stream_alerts"])
+def test_file_streams_survive_a_lost_checkpoint_and_files_written_out_of_order(spark, tmp_path, source, job):
+    data = staged_input(tmp_path, source, "lab_file_drops", parts=4)
+    folder = f"{data}/lab_file_drops.parquet"
+    # The last to arrive are written first, and one file only comes after the checkpoint is lost.
+    for i in range(4):
+        os.utime(f"{folder}/part-{i:05d}.parquet", (10**9 - i * 100, 10**9 - i * 100))
+    os.rename(f"{folder}/part-00003.parquet", tmp_path / "later")
+    getattr(lab_streams, job)(spark, data, max_files=7)
+    lose_checkpoint(spark, job, data)
+    os.rename(tmp_path / "later", f"{folder}/part-00003.parquet")
+    streamed = getattr(lab_streams, job)(spark, data, max_files=2)
+    if job == "stream_alerts":
+        expected = expected_alerts(spark, source, gated=False)
+    else:
+        drops = spark.read.parquet(f"{source}/lab_file_drops.parquet")
+        expected = scoring.score_sofa_labs(clean.clean_sofa_labs(lab_files.accepted_labs(lab_files.parse_lab_files(drops))))
+    assert rows_of(streamed, streamed.columns) == rows_of(expected, streamed.columns)
+
+
+def test_interrupted_load_leaves_nothing_behind(spark, tmp_path):
+    from icuflow.streaming.common import FileLoads, StreamPaths
+
+    files = spark.createDataFrame([(f"f{i}", 5 - i) for i in range(5)], "path string, arrived_at int")
+    loads = FileLoads(spark, StreamPaths(spark, "made up", str(tmp_path)))
+
+    def interrupted(new):
+        names = new.select("path")
+        return {"names": names, "late": names.withColumn("x", lab_streams.F.raise_error(lab_streams.F.lit("made up")).cast("int"))}
+
+    with pytest.raises(Exception, match="made up"):
+        loads.load_new(files, interrupted, 2)
+    order = []
+    loads.load_new(files, lambda new: order.append({r.path for r in new.collect()}) or {"names": new.select("path")}, 2)
+    assert order == [{"f4", "f3"}, {"f2", "f1"}, {"f0"}]
+    assert sorted(r.path for r in loads.rows("names", "path string").collect()) == [f"f{i}" for i in range(5)]
+
+
+@pytest.mark.parametrize("job", ["stream_sepsis_candidates", "stream_first_day_sepsis"])
+def test_state_streams_survive_a_lost_checkpoint(spark, tmp_path, source, job):
+    data = staged_input(tmp_path, source, "labevents", parts=5, upto=4)
+    getattr(candidate_streams, job)(spark, data, max_files=1)
+    lose_checkpoint(spark, job, data)
+    data = staged_input(tmp_path, source, "labevents", parts=5)
+    current = getattr(candidate_streams, job)(spark, data, max_files=3)
+    expected = getattr(jobs, job.removeprefix("stream_"))(spark, source)
+    assert rows_of(current, expected.columns) == rows_of(expected, expected.columns)
