@@ -39,7 +39,7 @@ class Shingler:
         self.width, self.powers = width, Powers()
 
     def tokens(self, text: str) -> np.ndarray:
-        words = word_hashes(text.encode().lower(), self.powers)
+        words = word_hashes(text.encode().lower())
         if not len(words):
             return np.zeros(0, np.int64)
         return np.unique(window_hashes(words, min(self.width, len(words)), self.powers).view(np.int64))

@@ -10,6 +10,7 @@ Rounding down keeps whole sequences; best fit places the few pieces left over.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -26,25 +27,38 @@ LP_ROUNDS = 20
 LEARNING_RATE = 4.0
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SPECIAL_TOKEN = b"<|endoftext|>"
+#: The fast encoder handles white space recursively and runs out of stack on very long stretches of it.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 class TextEncoder:
-    """Encodes texts with the vocabulary of a byte-level BPE tokenizer file; names of special tokens are ordinary text."""
+    """Encodes texts as the byte-level BPE tokenizer of a file does.
+
+    A faster encoder with the same vocabulary takes most texts. Those that name
+    a special token or hold a very long stretch of white space go to the
+    tokenizer itself.
+    """
 
     def __init__(self, tokenizer_file: str):
         import tiktoken
         from tokenizers import Tokenizer
 
-        vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         byte = byte_level_alphabet()
         ranks = {bytes(map(byte.get, token)): rank for token, rank in vocabulary.items() if all(c in byte for c in token)}
-        ranks = {token: rank for token, rank in ranks.items() if token != SPECIAL_TOKEN}
+        for token in self.special:
+            ranks.pop(token.encode(), None)
         self.bpe = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit numbers."""
-        return np.array(self.bpe.encode_ordinary(text), dtype="<u4").tobytes()
+        if any(token in text for token in self.special) or LONG_SPACE.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.bpe.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 def byte_level_alphabet() -> dict[str, int]:

@@ -22,7 +22,7 @@ from icuflow.llm.rolling import Powers, anchor_of_windows, recurring_anchors, wi
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 12
-#: Second multiplier: windows are equal if the hashes under both agree.
+#: Multiplier and seed of a second hash: windows are equal if both agree.
 OTHER_MULTIPLIER = 0xD6E8FEB86659FD93
 #: Documents whose windows are held in memory together.
 DOCUMENTS_AT_ONCE = 500
@@ -41,7 +41,7 @@ class PhraseLocator:
         self.powers = Powers()
 
     def anchors(self, text: str) -> np.ndarray:
-        values = window_hashes(word_hashes(text.encode(), self.powers), self.phrase, self.powers)
+        values = window_hashes(word_hashes(text.encode()), self.phrase, self.powers)
         return values[np.unique(anchor_of_windows(values, self.window - self.phrase + 1))]
 
     def compile(self, texts: list[list[bytes]], recurring: list[np.ndarray]):
@@ -49,7 +49,7 @@ class PhraseLocator:
 
         automaton = ahocorasick.Automaton()
         for words, own in zip(texts, recurring):
-            values = window_hashes(word_hashes(b" ".join(words), self.powers), self.phrase, self.powers)
+            values = window_hashes(word_hashes(b" ".join(words)), self.phrase, self.powers)
             places = np.unique(anchor_of_windows(values, self.window - self.phrase + 1))
             for at in places[np.isin(values[places], own.view(np.uint64))].tolist():
                 automaton.add_word(self._joined(words[at : at + self.phrase]), True)
@@ -90,9 +90,9 @@ def repeated_windows(docs: DataFrame, scratch: Scratch, window: int = WINDOW_WOR
                 content, check, start = [], [], []
                 for words in texts[few : few + DOCUMENTS_AT_ONCE]:
                     start.append(locator.candidate_windows(automaton, words))
-                    values = word_hashes(b" ".join(words), locator.powers)
-                    content.append(window_hashes(values, window, locator.powers)[start[-1]])
-                    check.append(window_hashes(values, window, other)[start[-1]])
+                    joined = b" ".join(words)
+                    content.append(window_hashes(word_hashes(joined), window, locator.powers)[start[-1]])
+                    check.append(window_hashes(word_hashes(joined, OTHER_MULTIPLIER), window, other)[start[-1]])
                 yield pd.DataFrame(
                     {
                         "content": np.concatenate(content).view(np.int64),

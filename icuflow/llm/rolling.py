@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from icuflow.llm.common import Scratch
 MULTIPLIER = 0x9E3779B97F4A7C15
 POSITION_BITS = 24
 WORD_MULTIPLIER = 0xBF58476D1CE4E5B9
+SHORT_BYTES = 8
 
 
 class Powers:
@@ -33,17 +35,31 @@ class Powers:
         return self.tables[0][:n], self.tables[1][:n]
 
 
-def word_hashes(data: bytes, powers: Powers) -> np.ndarray:
-    """64-bit hash of every word, as ``data.split()`` would list them: runs of bytes other than space and 9 to 13."""
-    values = np.frombuffer(data, np.uint8)
-    inside = np.zeros(len(values) + 2, np.int8)
-    inside[1:-1] = (values != 32) & ((values < 9) | (values > 13))
+def word_hashes(data: bytes, seed: int = 0) -> np.ndarray:
+    """64-bit hash of every word, as ``data.split()`` would list them: runs of bytes other than space and 9 to 13.
+
+    Words of up to eight bytes are taken as one number and mixed, all at once;
+    longer ones are hashed one by one.
+    """
+    values = np.frombuffer(data + bytes(SHORT_BYTES), np.uint8)
+    inside = np.zeros(len(data) + 2, np.int8)
+    inside[1:-1] = (values[: len(data)] != 32) & ((values[: len(data)] < 9) | (values[: len(data)] > 13))
     edges = np.flatnonzero(np.diff(inside))
     first, end = edges[::2], edges[1::2]
-    up, down = powers.upto(len(values) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values + np.uint64(1)) * up[:-1], dtype=np.uint64)])
-    hashes = (sums[end] - sums[first]) * down[first]
-    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(WORD_MULTIPLIER)
+    length = end - first
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", values, strides=(1,))[first]
+    unused = (8 * (SHORT_BYTES - np.minimum(length, SHORT_BYTES))).astype(np.uint64)
+    hashes = mixed(mixed((eight_bytes << unused) ^ np.uint64(seed)) + length.astype(np.uint64))
+    for i in np.flatnonzero(length > SHORT_BYTES).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(data[first[i] : end[i]], seed)
+    return hashes
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over all others; different numbers stay different."""
+    for shift, multiplier in ((30, WORD_MULTIPLIER), (27, 0x94D049BB133111EB)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(multiplier)
+    return values ^ (values >> np.uint64(31))
 
 
 def window_hashes(values: np.ndarray, width: int, powers: Powers) -> np.ndarray:

@@ -9,6 +9,7 @@ from icuflow.llm.exact_dedup import equal_text_groups
 from icuflow.llm.jaccard_join import similar_documents
 from icuflow.llm.phrase_dedup import remove_repeated_passages
 from icuflow.llm.repeat_dedup import maximal_repeats, remove_repeated_strings
+from icuflow.llm.rolling import word_hashes
 from tests.llm.corpus import SCHEMA, documents, texts
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +78,30 @@ def test_words_of_repeated_passages_are_removed(spark):
     assert found == expected_kept_words(rows, 35)
 
 
+def words_with_equal_polynomials(letters):
+    """Two different words for which a polynomial over their characters, modulo a power of two, gives the same value."""
+    word = letters
+    for _ in range(12):
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_different_long_words_stay_different(spark):
+    one, other = words_with_equal_polynomials("a")
+    passage = [f"v{i}" for i in range(34)]
+    docs = documents(spark, [" ".join([one, *passage]), " ".join([other, *passage]), one, other])
+    assert {r.n_removed for r in remove_repeated_passages(docs).collect()} == {0}
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).where("doc_id > 1").collect()} == {2: 2, 3: 3}
+
+
+def test_word_hashes_tell_all_words_apart():
+    words = {w for size in range(1, 12) for w in (b"a" * size, b"a" * (size - 1) + b"b", b"\0" * size, b"a" + b"\0" * size, bytes(range(33, 33 + size)))}
+    for seed in (0, 12345):
+        hashes = word_hashes(b" \n".join(words) + b"\t", seed)
+        assert len(hashes) == len(words) == len(set(hashes.tolist()))
+    assert word_hashes(b"one two one").tolist()[::2] == [word_hashes(b"one")[0]] * 2 and len(word_hashes(b"")) == 0
+
+
 def expected_kept_bytes(rows, least):
     seen, out = set(), {}
     for doc, text in enumerate(rows):

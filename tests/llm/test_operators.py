@@ -28,9 +28,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @lru_cache(1)
 def tokenizer():
-    loaded = Tokenizer.from_file(TOKENIZER)
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(TOKENIZER)
 
 
 @lru_cache(1)
@@ -45,6 +43,12 @@ def test_encoding_agrees_with_the_tokenizer_library(text):
     assert np.frombuffer(encoder().encode(text), "<u4").tolist() == whole
 
 
+@pytest.mark.parametrize("run", [" ", "\n", " \n", "\u3000", "a", "=", "漢"])
+def test_very_long_runs_encode_like_any_text(run):
+    text = f"x{run * (2_000_000 // len(run))}y"
+    assert np.frombuffer(encoder().encode(text), "<u4").tolist() == tokenizer().encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_a_gapless_round_trip(spark):
     rows = [*texts(), " ".join(["token"] * 9000)]
     packed = pack_documents(documents(spark, rows), TOKENIZER, capacity=256, with_ids=True).collect()
