@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from icuflow.functions.keys import component_key, surrogate_key, with_audit_times
-from icuflow.functions.times import minute_distance
+from icuflow.functions.times import minute_distance, minute_index
 from icuflow.operators.skew import salted_join
 
 AUDIT_COLUMNS = ["created_at", "updated_at"]
@@ -125,23 +125,26 @@ def nearest_stay(scored: DataFrame, stays: DataFrame) -> DataFrame:
     """For each distinct labevent_id, the stay of its admission whose start is closest in minutes.
 
     An as-of join without tolerance, before or after. Ties go to the smaller
-    stay_id; stays with a null intime rank last. One ``min`` over (distance,
-    stay) per labevent_id makes the choice, so labs meet stays once and their
-    candidates are combined before the shuffle.
+    stay_id; stays with a null intime rank last. Each admission's stays travel
+    as one array, and a lab finds its stay inside its own row, so labs are read
+    once and never multiplied by stays. Rows that share a labevent_id are then
+    reduced to the best of their choices, by hash aggregates over plain numbers.
     """
-    ranked = (
-        stay_candidates(scored, stays)
-        .where(F.col("stay_id").isNotNull())
-        .select(
-            "labevent_id",
-            "stay_id",
-            F.coalesce(F.col("distance_minutes"), F.lit(_NO_TIME_RANK)).alias("_rank"),
-        )
+    starts = stays.where(F.col("stay_id").isNotNull()).groupBy("subject_id", "hadm_id").agg(
+        F.collect_set(F.struct(minute_index(F.col("intime")).alias("start"), "stay_id")).alias("_stays")
+    )
+    labs = scored.where(F.col("labevent_id").isNotNull()).select(
+        "labevent_id", "subject_id", "hadm_id", minute_index(F.col("charttime")).alias("_minute")
     )
-    chosen = ranked.groupBy("labevent_id").agg(F.min(F.struct("_rank", "stay_id")).alias("_best"))
-    chosen = chosen.select("labevent_id", "_best.*")
-    ids = scored.where(F.col("labevent_id").isNotNull()).select("labevent_id").distinct()
-    return ids.join(chosen, "labevent_id", "left").select(
+
+    def ranked(stay: Column) -> Column:
+        distance = F.coalesce(F.abs(F.col("_minute") - stay["start"]), F.lit(_NO_TIME_RANK))
+        return F.struct(distance.alias("rank"), stay["stay_id"].alias("stay_id"))
+
+    found = labs.join(starts, ["subject_id", "hadm_id"], "left").select("labevent_id", F.array_min(F.transform("_stays", ranked)).alias("_best"))
+    by_rank = found.groupBy("labevent_id", F.col("_best.rank").alias("_rank")).agg(F.min("_best.stay_id").alias("stay_id"))
+    chosen = by_rank.groupBy("labevent_id").agg(F.min_by("stay_id", "_rank").alias("stay_id"), F.min("_rank").alias("_rank"))
+    return chosen.select(
         "labevent_id",
         "stay_id",
         surrogate_key(F.col("stay_id")).alias("stay_sk"),

@@ -34,3 +34,8 @@ def test_lab_filters_are_pushed_to_the_scan(spark, data_root):
     text = plan(df)
     assert "PushedFilters: [In(itemid" in text or "PushedFilters: [IsNotNull" in text
     assert "In(itemid" in text
+
+
+def test_nearest_stay_reads_the_labs_once_and_sorts_no_aggregate(spark, data_root):
+    text = plan(jobs.nearest_stay(spark, f"{data_root}/sf0.001"))
+    assert text.count("labevents.parquet") == 1 and "SortAggregate" not in text
