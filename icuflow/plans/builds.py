@@ -108,12 +108,12 @@ def refresh_star_schema(
     """
     store = store or TableStore.for_input(spark, data_dir)
     raw = RawTables(spark, data_dir)
-    return write_star_schema(raw, clean.clean_sofa_labs(raw.labevents), store, as_of or run_time())
+    labs = store.replace(clean.clean_sofa_labs(raw.labevents), SILVER, "labevents_sofa_clean")
+    return write_star_schema(raw, labs, store, as_of or run_time())
 
 
 def write_star_schema(raw: RawTables, labs: DataFrame, store: TableStore, as_of: dt.datetime) -> DataFrame:
-    """Writes the dimensions, the fact and the alert outbox for the given clean labs; returns the stored fact."""
-    labs = store.replace(labs, SILVER, "labevents_sofa_clean")
+    """Writes the dimensions, the fact and the alert outbox for stored clean labs; returns the stored fact."""
     # The cohort feeds three dimensions; it is written once and read back.
     cohort_rows = store.replace(
         clean.icu_cohort(

@@ -1,28 +1,32 @@
-"""Loading staged lab files into Bronze and merging them into the cleaned labs.
+"""Loading lab files and source files into Bronze, and merging loaded labs into the cleaned ones.
 
-The load writes accepted records, the quarantine and the per-file audit
-partitioned by source file with dynamic partition overwrite: a rerun after a
-failure rewrites exactly the files it reloads, and files already recorded in
-the audit are skipped, so every file lands once.
+The load of staged files writes accepted records, the quarantine and the
+per-file audit partitioned by source file with dynamic partition overwrite: a
+rerun after a failure rewrites exactly the files it reloads, and files already
+recorded in the audit are skipped, so every file is parsed and lands once. Merge,
+refresh and history read what the load stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from icuflow.functions.keys import run_time
 from icuflow.operators import clean, incremental, summary, views
 from icuflow.plans import builds
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
-from icuflow.sources.bronze import RawTables
+from icuflow.sources.bronze import LABEVENTS_COLUMNS, LABEVENTS_SCHEMA, RawTables
 from icuflow.sources.source_files import load_source_files
-from icuflow.sources.store import TableStore
+from icuflow.sources.store import TableStore, read_or_empty
 
 BRONZE = "bronze"
 SOURCE_FILE = "source_file"
 MERGED_LABS = "labevents_sofa_clean_merged"
+ORIGIN = {"path": T.StringType(), "arrived_at": T.TimestampNTZType(), "record_no": T.LongType()}
+RUN_REPORTS = "run_at timestamp_ntz, path string, records bigint, accepted bigint, rejected bigint"
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
@@ -56,12 +60,17 @@ def load_staged_lab_files(drops: DataFrame, store: TableStore, pattern: str = la
     return report
 
 
+def loaded_labs(store: TableStore) -> DataFrame:
+    """Every accepted record that loads have stored: the 16 lab columns, then path, arrived_at and record_no."""
+    schema = T.StructType([*LABEVENTS_SCHEMA.fields, *[T.StructField(name, kind) for name, kind in ORIGIN.items()]])
+    return read_or_empty(store.spark, store.path(BRONZE, "labevents_loaded"), schema)
+
+
 def load_lab_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Loads the staged lab files of ``data_dir`` and returns every accepted record (16 columns)."""
+    """Loads the staged lab files of ``data_dir`` and returns every loaded record (16 columns)."""
     store = store or TableStore.for_input(spark, data_dir)
-    drops = RawTables(spark, data_dir).lab_file_drops
-    load_staged_lab_files(drops, store)
-    return lab_files.accepted_labs(lab_files.parse_lab_files(drops))
+    load_staged_lab_files(RawTables(spark, data_dir).lab_file_drops, store)
+    return loaded_labs(store).select(*LABEVENTS_COLUMNS)
 
 
 def lab_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,42 +86,47 @@ def lab_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_file_load_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """One row per quarter-hourly load run that found new files, from the stored reports of the runs."""
+    """One row per quarter-hourly load run that found new files, from the stored reports of the runs.
+
+    Each file's report is stored once, under the run that loads it.
+    """
     store = store or TableStore.for_input(spark, data_dir)
     drops = RawTables(spark, data_dir).lab_file_drops
-    reports = lab_files.reports_by_run(drops, lab_file_load_report(spark, data_dir))
-    return lab_files.load_history(store.replace(reports, BRONZE, "lab_file_load_runs"))
+    load_staged_lab_files(drops, store)
+    stored = store.path(BRONZE, "lab_file_run_reports")
+    if store.exists(BRONZE, "lab_file_load_report"):
+        reports = lab_files.reports_by_run(drops, store.read(BRONZE, "lab_file_load_report"))
+        new = reports.join(read_or_empty(spark, stored, RUN_REPORTS).select("path"), "path", "left_anti")
+        new.select("run_at", "path", "records", "accepted", "rejected").write.mode("append").parquet(stored)
+    return lab_files.load_history(read_or_empty(spark, stored, RUN_REPORTS))
 
 
 def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merges the staged lab batch into the cleaned organ-score labs and writes a new version.
+    """Loads the staged lab files, merges their records into the cleaned organ-score labs and writes a new version.
 
-    A version keeps a checksum of the labs and files it was merged from. If the
-    latest one was merged from the same, nothing is written and it is returned.
+    A version names the files it was merged from. If the latest one was merged
+    from the same, nothing is written and it is returned.
     """
     store = store or TableStore.for_input(spark, data_dir)
     raw = RawTables(spark, data_dir)
-    checksum = f"{_checksum(raw.labevents)}/{_checksum(raw.lab_file_drops)}"
+    load_staged_lab_files(raw.lab_file_drops, store)
+    loaded = loaded_labs(store)
+    merged_from = _files_of(raw.labevents)
+    if store.exists(BRONZE, "labevents_loaded"):
+        merged_from = f"{merged_from}/{_files_of(loaded)}"
     if store.exists("silver", MERGED_LABS):
         latest = store.read("silver", MERGED_LABS)
-        if latest.where(F.col("_merged_from") == checksum).limit(1).count():
+        if latest.where(F.col("_merged_from") == merged_from).limit(1).count():
             return latest.drop("_merged_from")
-    merged = merged_labs(raw).withColumn("_merged_from", F.lit(checksum))
-    return store.replace(merged, "silver", MERGED_LABS).drop("_merged_from")
+    batch = clean.clean_sofa_labs(loaded, carry=("arrived_at", "path", "record_no"))
+    merged = incremental.upsert_lab_batch(clean.clean_sofa_labs(raw.labevents), batch)
+    return store.replace(merged.withColumn("_merged_from", F.lit(merged_from)), "silver", MERGED_LABS).drop("_merged_from")
 
 
-def _checksum(table: DataFrame) -> str:
-    """Row count and order-free sum of row hashes."""
-    row = F.xxhash64(*table.columns).cast("decimal(38,0)")
-    return "-".join(map(str, table.agg(F.count(F.lit(1)), F.sum(row)).first()))
-
-
-def merged_labs(raw: RawTables) -> DataFrame:
-    """The cleaned organ-score labs with the accepted staged records merged in."""
-    current = clean.clean_sofa_labs(raw.labevents)
-    accepted = lab_files.accepted_labs(lab_files.parse_lab_files(raw.lab_file_drops), with_origin=True)
-    batch = clean.clean_sofa_labs(accepted, carry=("arrived_at", "path", "record_no"))
-    return incremental.upsert_lab_batch(current, batch)
+def _files_of(table: DataFrame) -> str:
+    """Number of a stored table's files and a checksum of their names, sizes and times; reads none of its columns."""
+    files = table.select(*[F.col(f"_metadata.file_{part}").alias(part) for part in ("path", "size", "modification_time")]).distinct()
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
 
 
 def refresh_with_staged_labs(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -123,7 +137,6 @@ def refresh_with_staged_labs(spark: SparkSession, data_dir: str, store: TableSto
     both analytics views are published over the tables stored here.
     """
     store = store or TableStore.for_input(spark, data_dir)
-    load_staged_lab_files(RawTables(spark, data_dir).lab_file_drops, store)
     d = Derived.of(spark, data_dir)
     d.labevents_sofa_clean = upsert_lab_batch(spark, data_dir, store)
     fact = builds.write_star_schema(RawTables(spark, data_dir), d.labevents_sofa_clean, store, run_time())
@@ -149,5 +162,5 @@ def build_from_source_files(spark: SparkSession, source_dir: str, store: TableSt
 def sepsis_candidate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose total organ score changes once the staged labs are merged."""
     before, after = Derived.of(spark, data_dir), Derived.of(spark, data_dir)
-    after.labevents_sofa_clean = merged_labs(RawTables(spark, data_dir))
+    after.labevents_sofa_clean = upsert_lab_batch(spark, data_dir)
     return summary.candidate_changes(before.sepsis_candidates, after.sepsis_candidates)

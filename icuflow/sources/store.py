@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 OUTPUT_DIR_KEY = "spark.icuflow.outputDir"
 BUILD_PREFIX = "build-"
@@ -47,6 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{default_output_root(spark)}/_checkpoints"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one before anything is written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class TableStore:
     """Reads and replaces whole tables under one root folder."""
 

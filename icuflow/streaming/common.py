@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from icuflow.sources.store import TableStore, checkpoint_root
+from icuflow.sources.store import TableStore, checkpoint_root, read_or_empty
 
 BATCH_ID = "batch_id"
 
@@ -51,14 +51,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one before anything is written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 class FileLoads:
     """The staged files that a stream has loaded, and the rows they gave.
 

@@ -2,8 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from icuflow.plans import builds, loads
+from icuflow.plans import builds, jobs, loads
+from icuflow.sources import lab_files
+from icuflow.sources.bronze import RAW_TABLES
 from icuflow.sources.store import TableStore
+from tests.compare import spark_rows
 
 
 def test_earlier_results_survive_a_rebuild(spark, tmp_path):
@@ -30,11 +33,31 @@ def test_builds_may_run_side_by_side(spark, tmp_path, data_root):
     assert silver.count() == len(builds.SILVER_TABLES)
 
 
-def test_merging_the_same_batch_again_writes_nothing(spark, tmp_path, data_root):
-    store = TableStore(spark, str(tmp_path / "layers"))
-    first = loads.upsert_lab_batch(spark, f"{data_root}/sf0.001", store).count()
-    version = store.current_path("silver", loads.MERGED_LABS)
-    assert loads.upsert_lab_batch(spark, f"{data_root}/sf0.001", store).count() == first
-    assert store.current_path("silver", loads.MERGED_LABS) == version
-    again = loads.upsert_lab_batch(spark, f"{data_root}/odd", store)
-    assert again.count() == loads.merged_labs(loads.RawTables(spark, f"{data_root}/odd")).count()
+def growing_input(spark, folder, source):
+    """Raw tables whose staged files arrive in three parts: none that loads, then some, then all. Yields after each."""
+    data = folder / "data"
+    data.mkdir()
+    for table in RAW_TABLES:
+        (data / f"{table}.parquet").symlink_to(f"{source}/{table}.parquet")
+    drops = spark.read.parquet(f"{source}/lab_file_drops.parquet")
+    loads_now = drops.path.rlike(lab_files.LAB_FILE_PATTERN)
+    for part in (~loads_now, loads_now & drops.path.contains("00002"), loads_now & ~drops.path.contains("00002")):
+        drops.where(part).write.mode("append").parquet(f"{data}/lab_file_drops.parquet")
+        yield str(data)
+
+
+def test_each_staged_file_is_merged_once(spark, tmp_path, data_root):
+    source = f"{data_root}/odd"
+    store, whole = (TableStore(spark, str(tmp_path / name)) for name in ("grown", "whole"))
+    versions = []
+    for data in growing_input(spark, tmp_path, source):
+        merged = loads.upsert_lab_batch(spark, data, store)
+        history = loads.lab_file_load_history(spark, data, store)
+        versions.append(store.current_path("silver", loads.MERGED_LABS))
+        if len(versions) == 1:
+            assert spark_rows(merged) == spark_rows(jobs.clean_sofa_labs(spark, source)) and history.isEmpty()
+        assert spark_rows(loads.upsert_lab_batch(spark, data, store)) == spark_rows(merged)
+        assert store.current_path("silver", loads.MERGED_LABS) == versions[-1]
+    assert len(set(versions)) == 3
+    assert spark_rows(merged) == spark_rows(loads.upsert_lab_batch(spark, source, whole))
+    assert spark_rows(history) == spark_rows(loads.lab_file_load_history(spark, source, whole))
