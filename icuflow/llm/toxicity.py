@@ -95,11 +95,14 @@ class LexiconMatcher:
         return float(np.log1p(100 * total / np.sqrt(len(folded))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS, lexicon_entries: int = LEXICON_ENTRIES
+) -> ToxicityModel:
     """Learns the lexicon and the score curve from labelled documents (doc_id, text) and labels (doc_id, toxic).
 
-    At most ``training_documents`` labels are used, which bounds what is sent to
-    the executors. Null labels are ignored. Without any toxic example the
+    At most ``training_documents`` labels are used, and the lexicon keeps the
+    ``lexicon_entries`` most telling entries, which bounds what is sent to the
+    executors. Null labels are ignored. Without any toxic example the
     lexicon is empty and every text gets the same low score.
     """
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
@@ -123,7 +126,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_documents: int =
     log_odds = F.log((F.col("toxic") + 0.5) / (total["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (total["clean"] + 1))
     chosen_entries = counts.where(F.col("entry") != "").select("entry", log_odds.alias("weight"))
     chosen_entries = chosen_entries.where(F.col("weight") >= MIN_LOG_ODDS).orderBy(F.desc("weight"), "entry")
-    weights = dict(map(tuple, chosen_entries.limit(LEXICON_ENTRIES).collect()))
+    weights = dict(map(tuple, chosen_entries.limit(lexicon_entries).collect()))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = LexiconMatcher(weights)
