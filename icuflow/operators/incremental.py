@@ -39,3 +39,15 @@ def upsert_lab_batch(current: DataFrame, batch: DataFrame, order=("arrived_at",
     newest = latest_versions(batch, order).select(*columns)
     unkeyed = batch.where(F.col("labevent_id").isNull()).select(*columns)
     return kept.unionByName(newest).unionByName(unkeyed)
+
+
+def merge_loaded_labs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merges newly loaded labs into labs that earlier loads were merged into.
+
+    Both carry ``loaded_from``, the place of a record among the loaded files
+    (null for labs that no load brought). Of all loaded versions of a
+    labevent_id the latest counts, also if its file is merged before an older one.
+    """
+    loaded_before = F.col("labevent_id").isNotNull() & F.col("loaded_from").isNotNull()
+    versions = batch.unionByName(stored.where(loaded_before)).withColumn("_order", F.col("loaded_from"))
+    return upsert_lab_batch(stored.where(~loaded_before), versions, order=("_order",))

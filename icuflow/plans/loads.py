@@ -19,13 +19,16 @@ from icuflow.plans import builds
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
 from icuflow.sources.bronze import LABEVENTS_COLUMNS, LABEVENTS_SCHEMA, RawTables
+from icuflow.sources.ranges import RangedTable
 from icuflow.sources.source_files import load_source_files
 from icuflow.sources.store import TableStore, read_or_empty
 
 BRONZE = "bronze"
 SOURCE_FILE = "source_file"
 MERGED_LABS = "labevents_sofa_clean_merged"
-ORIGIN = {"path": T.StringType(), "arrived_at": T.TimestampNTZType(), "record_no": T.LongType()}
+LOADED_LABS = "labevents_loaded"
+#: Place of a record among the loaded files; the latest version of a lab is the greatest.
+ORIGIN = T.StructType().add("arrived_at", "timestamp_ntz").add("path", "string").add("record_no", "long")
 RUN_REPORTS = "run_at timestamp_ntz, path string, records bigint, accepted bigint, rejected bigint"
 
 
@@ -53,17 +56,27 @@ def load_staged_lab_files(drops: DataFrame, store: TableStore, pattern: str = la
     if pending.where(lab_files.matches_load_pattern(F.col("path"), pattern)).isEmpty():
         return pending.limit(0).select("path")
     parsed = store.replace(lab_files.parse_lab_files(pending, pattern), BRONZE, "_lab_file_staging")
-    _write_by_file(lab_files.accepted_labs(parsed, with_origin=True), store.path(BRONZE, "labevents_loaded"))
+    _write_by_file(lab_files.accepted_labs(parsed, with_origin=True), store.path(BRONZE, LOADED_LABS))
     _write_by_file(lab_files.rejected_records(parsed), store.path(BRONZE, "lab_file_rejects"))
     report = lab_files.load_report(pending, parsed, pattern)
     _write_by_file(report, report_path)
     return report
 
 
-def loaded_labs(store: TableStore) -> DataFrame:
-    """Every accepted record that loads have stored: the 16 lab columns, then path, arrived_at and record_no."""
-    schema = T.StructType([*LABEVENTS_SCHEMA.fields, *[T.StructField(name, kind) for name, kind in ORIGIN.items()]])
-    return read_or_empty(store.spark, store.path(BRONZE, "labevents_loaded"), schema)
+def loaded_labs(store: TableStore, files: frozenset[str] | None = None) -> DataFrame:
+    """Accepted records that loads have stored, of all files or of the given folders: the 16 lab columns, then their origin."""
+    schema = T.StructType([*LABEVENTS_SCHEMA.fields, *ORIGIN])
+    folder = store.path(BRONZE, LOADED_LABS)
+    if files is None:
+        return read_or_empty(store.spark, folder, schema)
+    paths = [f"{folder}/{file}" for file in sorted(files)]
+    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
+
+
+def merged_labs(store: TableStore) -> RangedTable:
+    """The cleaned organ-score labs with all merged loads; ``loaded_from`` tells which record a row comes from."""
+    added = T.StructType().add("sofa_component", "string").add("loaded_from", ORIGIN)
+    return RangedTable(store, "silver", MERGED_LABS, "labevent_id", T.StructType([*LABEVENTS_SCHEMA.fields, *added]))
 
 
 def load_lab_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -104,23 +117,33 @@ def lab_file_load_history(spark: SparkSession, data_dir: str, store: TableStore
 def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Loads the staged lab files, merges their records into the cleaned organ-score labs and writes a new version.
 
-    A version names the files it was merged from. If the latest one was merged
-    from the same, nothing is written and it is returned.
+    The merged labs are stored in ranges of labevent_id. A merge reads only files
+    that no earlier one took, and rewrites only the ranges that their records fall
+    into; without new files nothing is written. If the raw labs themselves have
+    changed, the table is built anew from them and every loaded file.
     """
     store = store or TableStore.for_input(spark, data_dir)
     raw = RawTables(spark, data_dir)
     load_staged_lab_files(raw.lab_file_drops, store)
-    loaded = loaded_labs(store)
-    merged_from = _files_of(raw.labevents)
-    if store.exists(BRONZE, "labevents_loaded"):
-        merged_from = f"{merged_from}/{_files_of(loaded)}"
-    if store.exists("silver", MERGED_LABS):
-        latest = store.read("silver", MERGED_LABS)
-        if latest.where(F.col("_merged_from") == merged_from).limit(1).count():
-            return latest.drop("_merged_from")
-    batch = clean.clean_sofa_labs(loaded, carry=("arrived_at", "path", "record_no"))
-    merged = incremental.upsert_lab_batch(clean.clean_sofa_labs(raw.labevents), batch)
-    return store.replace(merged.withColumn("_merged_from", F.lit(merged_from)), "silver", MERGED_LABS).drop("_merged_from")
+    table = merged_labs(store)
+    source = _files_of(raw.labevents)
+    current = table.ledger()
+    rebuilt = current is None or current.source != source
+    if rebuilt:
+        current = table.new_ledger(source, raw.labevents)
+    files = frozenset(name for name in store.folders(store.path(BRONZE, LOADED_LABS)) if name.startswith(SOURCE_FILE))
+    new_files = files - current.merged
+    if rebuilt or new_files:
+        loaded = loaded_labs(store, new_files).withColumn("loaded_from", F.struct(*ORIGIN.names))
+        batch = clean.clean_sofa_labs(loaded, carry=("loaded_from",))
+        if rebuilt:
+            untouched = raw.labevents.withColumn("loaded_from", F.lit(None).cast(loaded.schema["loaded_from"].dataType))
+            ranges, stored = [], clean.clean_sofa_labs(untouched, carry=("loaded_from",))
+        else:
+            ranges = table.touched(current, batch)
+            stored = table.read(current, ranges)
+        current = table.write(incremental.merge_loaded_labs(stored, batch), current, ranges, new_files)
+    return table.read(current).drop("loaded_from")
 
 
 def _files_of(table: DataFrame) -> str:

@@ -2,9 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import types as T
+
 from icuflow.plans import builds, jobs, loads
 from icuflow.sources import lab_files
 from icuflow.sources.bronze import RAW_TABLES
+from icuflow.sources.ranges import RangedTable
 from icuflow.sources.store import TableStore
 from tests.compare import spark_rows
 
@@ -61,3 +64,33 @@ def test_each_staged_file_is_merged_once(spark, tmp_path, data_root):
     assert len(set(versions)) == 3
     assert spark_rows(merged) == spark_rows(loads.upsert_lab_batch(spark, source, whole))
     assert spark_rows(history) == spark_rows(loads.lab_file_load_history(spark, source, whole))
+
+
+def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    schema = T.StructType().add("id", "long").add("value", "string")
+    table = RangedTable(TableStore(spark, str(tmp_path)), "silver", "labs", "id", schema)
+    assert table.ledger() is None
+    base = spark.createDataFrame([*[(i, "a") for i in range(100)], (None, "n"), (-5, "m")], schema)
+    ledger = table.new_ledger("base", base, rows_per_range=10)
+    first = table.write(base, ledger, [], frozenset())
+    assert len(first.folders) >= 9 and spark_rows(table.read(first)) == spark_rows(base)
+
+    changes = spark.createDataFrame([(3, "b"), (10**6, "new")], schema)
+    touched = table.touched(first, changes)
+    kept = table.read(first, touched).where("id <> 3")
+    second = table.write(kept.union(changes), first, touched, frozenset({"file"}))
+    moved = {name for name in second.folders if second.folders[name] != first.folders.get(name)}
+    assert moved == set(touched) and len(touched) == 2
+    assert table.ledger() == second and second.merged == {"file"}
+    assert {(r.id, r.value) for r in table.read(second).collect()} == {
+        *[(i, "b" if i == 3 else "a") for i in range(100)], (None, "n"), (-5, "m"), (10**6, "new")
+    }
+    assert table.read(first).count() == 102
+
+
+def test_ranges_of_an_empty_table(spark, tmp_path):
+    schema = T.StructType().add("id", "long")
+    table = RangedTable(TableStore(spark, str(tmp_path)), "silver", "labs", "id", schema)
+    empty = spark.createDataFrame([], schema)
+    ledger = table.write(empty, table.new_ledger("base", empty), [], frozenset())
+    assert table.read(ledger).isEmpty() and table.touched(ledger, empty) == []
