@@ -135,14 +135,17 @@ def infection_diagnoses(diagnoses_clean: DataFrame, keywords=INFECTION_KEYWORDS)
     return diagnoses_clean.where(infection_title(F.col("diagnosis_title"), keywords)).select(*INFECTION_COLUMNS)
 
 
-def clean_sofa_labs(labevents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def clean_sofa_labs(
+    labevents: DataFrame, carry: tuple[str, ...] = (), ids: tuple[str, ...] = ("subject_id", "hadm_id")
+) -> DataFrame:
     """The eight organ-score lab items with ids, time and value present, labelled by component.
 
     The item filter and the null checks are plain column predicates, so they
     reach the Parquet scan as pushed filters. NaN is a value and is kept.
-    ``carry`` names extra columns (such as a record's origin) passed through.
+    ``carry`` names extra columns (such as a record's origin) passed through;
+    ``ids`` says which ids a lab needs, as many were taken outside any admission.
     """
-    kept = labevents.where(F.col("itemid").isin(*sofa_item_ids()) & _not_null("subject_id", "hadm_id", "charttime", "valuenum"))
+    kept = labevents.where(F.col("itemid").isin(*sofa_item_ids()) & _not_null(*ids, "charttime", "valuenum"))
     return kept.select(*LABEVENTS_COLUMNS, component_label(F.col("itemid")).alias("sofa_component"), *carry)
 
 

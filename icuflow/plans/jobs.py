@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.operators import alerts, cohort, graph, onset, quality, summary, views
+from icuflow.operators import alerts, baseline, clean, cohort, graph, onset, quality, scoring, summary, views
 from icuflow.plans import builds, loads
 from icuflow.plans.derived import Derived
 from icuflow.sources.bronze import RAW_TABLES, RawTables
@@ -108,6 +108,12 @@ def infection_gated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.infection_gated_alerts(d.scored_labs, d.dim_admission, d.infected_admissions)
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each deterioration of an admission instead of one for each alerting lab."""
+    d = _d(spark, data_dir)
+    return alerts.alert_episodes(d.scored_labs, d.infected_admissions)
+
+
 def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renders the latest alerts and writes them to the outbox table for delivery."""
     d = _d(spark, data_dir)
@@ -265,6 +271,14 @@ def hourly_organ_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(onset.hourly_organ_scores(d.icustays_clean, d.scored_labs), builds.GOLD, "hourly_organ_scores")
 
 
+def sepsis_acute_rise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infected stays whose organ score rose by two or more over the patient's level before the admission."""
+    d = _d(spark, data_dir)
+    history = scoring.score_sofa_labs(clean.clean_sofa_labs(d.raw.labevents, ids=("subject_id",)))
+    before = baseline.baseline_scores(d.admissions_clean, history)
+    return baseline.sepsis_acute_rise(d.icustays_clean, d.worst_component_scores, before, d.infected_admissions)
+
+
 # Builds
 build_silver_layer = builds.build_silver_layer
 build_sepsis_candidates = builds.build_sepsis_candidates
@@ -283,6 +297,7 @@ lab_file_load_history = loads.lab_file_load_history
 upsert_lab_batch = loads.upsert_lab_batch
 build_from_source_files = loads.build_from_source_files
 refresh_with_staged_labs = loads.refresh_with_staged_labs
+alert_retractions = loads.alert_retractions
 sepsis_candidate_changes = loads.sepsis_candidate_changes
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from icuflow.functions.keys import run_time
-from icuflow.operators import clean, incremental, summary, views
+from icuflow.operators import alerts, clean, incremental, scoring, summary, views
 from icuflow.plans import builds
 from icuflow.plans.derived import Derived
 from icuflow.sources import lab_files
@@ -115,14 +115,18 @@ def lab_file_load_history(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Loads the staged lab files, merges their records into the cleaned organ-score labs and writes a new version.
+    """The cleaned organ-score labs after merging the staged lab files into them; writes a new version if there are new files."""
+    return merge_staged_labs(spark, data_dir, store or TableStore.for_input(spark, data_dir)).drop("loaded_from")
+
+
+def merge_staged_labs(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Loads the staged lab files and merges their records; returns the merged labs as :func:`merged_labs` stores them.
 
     The merged labs are stored in ranges of labevent_id. A merge reads only files
     that no earlier one took, and rewrites only the ranges that their records fall
     into; without new files nothing is written. If the raw labs themselves have
     changed, the table is built anew from them and every loaded file.
     """
-    store = store or TableStore.for_input(spark, data_dir)
     raw = RawTables(spark, data_dir)
     load_staged_lab_files(raw.lab_file_drops, store)
     table = merged_labs(store)
@@ -143,7 +147,7 @@ def upsert_lab_batch(spark: SparkSession, data_dir: str, store: TableStore | Non
             ranges = table.touched(current, batch)
             stored = table.read(current, ranges)
         current = table.write(incremental.merge_loaded_labs(stored, batch), current, ranges, new_files)
-    return table.read(current).drop("loaded_from")
+    return table.read(current)
 
 
 def _files_of(table: DataFrame) -> str:
@@ -182,6 +186,17 @@ def build_from_source_files(spark: SparkSession, source_dir: str, store: TableSt
     return builds.write_sepsis_candidates(load_source_files(spark, source_dir, store), store)
 
 
+def alert_retractions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Alerts that a staged correction no longer supports; each lab's retraction goes to the outbox once."""
+    store = store or TableStore.for_input(spark, data_dir)
+    merged = merge_staged_labs(spark, data_dir, store)
+    corrections = scoring.score_sofa_labs(merged.where("loaded_from IS NOT NULL"))
+    retractions = alerts.alert_retractions(Derived.of(spark, data_dir).scored_labs, corrections)
+    sent = read_or_empty(spark, store.path(builds.OUTBOX, "alert_retractions"), retractions.schema)
+    store.append(retractions.join(sent.select("labevent_id"), "labevent_id", "left_anti"), builds.OUTBOX, "alert_retractions")
+    return retractions
+
+
 def sepsis_candidate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose total organ score changes once the staged labs are merged."""
     before, after = Derived.of(spark, data_dir), Derived.of(spark, data_dir)
