@@ -23,8 +23,9 @@ from icuflow.llm.rolling import Powers, anchor_of_windows, recurring_anchors, wi
 MIN_BYTES = 100
 ANCHOR_BYTES = 32
 #: Segments whose suffixes are sorted together, about; and anchors with more segments than that are compared string by string.
-SEGMENTS_AT_ONCE = 8_000
+SEGMENTS_AT_ONCE = 4_000
 CROWDED_ANCHOR = 100_000
+END = b"\xff"
 
 
 def suffix_array(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,16 +56,25 @@ def repeat_intervals(common: np.ndarray, least: int) -> Iterator[tuple[int, int,
             stack.append((length, first))
 
 
-def maximal_repeats(text: bytes, least: int, depth: int | None = None) -> list[tuple[int, list[int]]]:
-    """Strings that occur more than once and cannot be extended either way: (length, all starts), longest first."""
-    order, common = suffix_array(text, depth or len(text) or 1)
-    found = []
+def repeat_groups(order: np.ndarray, common: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Strings of at least ``least`` bytes that occur more than once and cannot be extended either way, with all their starts.
+
+    ``order`` and ``common`` are a suffix array and its common prefixes; ``before``
+    tells what precedes each suffix. An interval of the common-prefix tree cannot
+    be extended to the right, and not to the left if its members differ there.
+    """
+    left = before[order]
+    changes = np.cumsum(np.append(False, left[1:] != left[:-1])).tolist()
     for length, first, last in repeat_intervals(common, least):
-        starts = np.sort(order[first : last + 1])
-        before = {text[s - 1] if s else -1 for s in starts.tolist()}
-        if len(before) > 1:
-            found.append((length, starts.tolist()))
-    return sorted(found, key=lambda repeat: (-repeat[0], repeat[1]))
+        if changes[first] != changes[last]:
+            yield length, order[first : last + 1]
+
+
+def maximal_repeats(text: bytes, least: int) -> list[tuple[int, list[int]]]:
+    """The repeat groups of one text: (length, all starts), longest first."""
+    before = np.append(-1, np.frombuffer(text, np.uint8).astype(int))
+    groups = repeat_groups(*suffix_array(text, len(text) or 1), before, least)
+    return sorted(((length, sorted(starts.tolist())) for length, starts in groups), key=lambda group: (-group[0], group[1]))
 
 
 def _segments(docs: DataFrame, least: int, anchor: int, scratch: Scratch) -> DataFrame:
@@ -113,28 +123,37 @@ def _byte_hashes(data: bytes, width: int, powers: Powers) -> np.ndarray:
 
 
 def _later_occurrences(least: int):
-    """For segments in order of occurrence: runs of starts whose strings of ``least`` bytes occur earlier among them."""
+    """For segments of whole anchors: where strings of ``least`` bytes start that occur earlier among them, as runs.
+
+    All suffixes of the segments form one suffix array. Every occurrence of a
+    maximal repeat but the earliest is a run of repeated strings.
+    """
 
     def compare(segments: pd.DataFrame) -> pd.DataFrame:
         segments = segments[segments["anchor"].duplicated(keep=False)].sort_values(["doc_id", "start"])
         if segments.empty:
             return pd.DataFrame({"doc_id": [], "first": [], "last": []})
-        data = np.frombuffer(b"".join(segments["segment"]), np.uint8)
         sizes = segments["segment"].map(len).to_numpy()
-        strings = sizes - least + 1
+        strings, depth = sizes - least + 1, int(sizes.max())
         owner = np.repeat(np.arange(len(segments)), strings)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-        begins = np.repeat(np.cumsum(sizes) - sizes, strings) + within
-        rows = np.lib.stride_tricks.sliding_window_view(data, least)[begins].view(f"S{least}").ravel()
-        # A stable order lists the occurrences of each string from the earliest on.
-        order = np.argsort(rows, kind="stable")
-        later = np.zeros(len(rows) + 1, bool)
-        later[order[1:]] = rows[order[1:]] == rows[order[:-1]]
-        first = np.flatnonzero(later[:-1] & ~(np.append(False, later[:-2]) & (within > 0)))
-        ends = np.flatnonzero(later[:-1] & ~(later[1:] & np.append(within[1:] > 0, False)))
-        at = owner[first]
-        start = segments["start"].to_numpy()[at] + within[first]
-        return pd.DataFrame({"doc_id": segments["doc_id"].to_numpy()[at], "first": start, "last": start + ends - first})
+        # The byte between segments never occurs in UTF-8, so no repeat reaches beyond its segment.
+        data = np.frombuffer(END * depth + b"".join(segment + END * depth for segment in segments["segment"]), np.uint8)
+        begins = np.repeat(np.cumsum(sizes + depth) - sizes, strings) + within
+        rows = np.lib.stride_tricks.sliding_window_view(data, depth)[begins]
+        order = np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")
+        common = np.minimum(common_prefixes(rows[order]), (sizes[owner] - within)[order])
+        # What precedes a segment is unknown, and counts as different each time.
+        before = np.where(within > 0, data[begins - 1].astype(int), -1 - owner)
+        repeated = common >= least
+        members = repeated | np.append(repeated[1:], False)
+        longest = np.zeros(len(owner), int)
+        for length, starts in repeat_groups(order[members], common[members], before, least):
+            later = starts[starts != starts.min()]
+            longest[later] = np.maximum(longest[later], length)
+        found = np.flatnonzero(longest)
+        first = segments["start"].to_numpy()[owner[found]] + within[found]
+        return pd.DataFrame({"doc_id": segments["doc_id"].to_numpy()[owner[found]], "first": first, "last": first + longest[found] - least})
 
     return compare
 

@@ -1,5 +1,6 @@
 """Deduplication operators against direct comparisons of all texts."""
 
+import random
 import re
 
 import pytest
@@ -124,6 +125,13 @@ def test_later_occurrences_of_strings_are_removed(spark, monkeypatch, crowded):
     assert found == expected_kept_bytes(rows, 100)
 
 
+def test_short_strings_of_few_characters_repeat_in_every_way(spark):
+    rng = random.Random(5)
+    rows = ["".join(rng.choices("ab\0é", k=rng.randrange(60))) for _ in range(40)] + ["\0" * 50, "a" * 50, "a" * 30 + "\0" * 9]
+    found = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in remove_repeated_strings(documents(spark, rows), 7, 3).collect()}
+    assert found == expected_kept_bytes(rows, 7)
+
+
 def test_maximal_repeats():
     assert maximal_repeats(b"xabcdey--zabcdew..abcq", 3) == [(5, [1, 10]), (3, [1, 10, 18])]
     assert maximal_repeats(b"", 3) == []
