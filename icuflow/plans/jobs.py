@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.operators import alerts, baseline, clean, cohort, graph, onset, quality, scoring, summary, views
+from icuflow.operators import alerts, baseline, clean, cohort, graph, onset, outcomes, quality, scoring, summary, views
 from icuflow.plans import builds, loads
 from icuflow.plans.derived import Derived
 from icuflow.sources.bronze import RAW_TABLES, RawTables
@@ -223,6 +223,18 @@ def nearest_stay_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.nearest_stay_quality(d.scored_labs, d.dim_stay, d.nearest_stay)
 
 
+def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw tables that point to a patient, admission or dictionary entry that was not loaded."""
+    raw = RawTables(spark, data_dir)
+    return quality.unmatched_keys({name: raw.table(name) for name in RAW_TABLES})
+
+
+def lab_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use, completeness, units and range of every lab item, to choose and check the scored ones."""
+    raw = RawTables(spark, data_dir)
+    return quality.lab_item_profile(raw.labevents, raw.d_labitems)
+
+
 # Views and dashboards
 def sepsis_analytics_view(spark: SparkSession, data_dir: str, view_name: str = views.SEPSIS_VIEW) -> DataFrame:
     """Publishes the candidate analytics view over the tables as they are now."""
@@ -279,6 +291,12 @@ def sepsis_acute_rise(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.sepsis_acute_rise(d.icustays_clean, d.worst_component_scores, before, d.infected_admissions)
 
 
+def discharge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions and deaths after ICU admissions that ended alive, with and without the sepsis flag."""
+    d = _d(spark, data_dir)
+    return outcomes.discharge_outcomes(d.icustays_clean, d.admissions_clean, d.patients_clean, d.sepsis_candidates)
+
+
 # Builds
 build_silver_layer = builds.build_silver_layer
 build_sepsis_candidates = builds.build_sepsis_candidates
