@@ -89,7 +89,9 @@ def _against_all_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
 
     Everything is added relative to a pair of sources that use no term. Terms
     with equal occurrences count alike, so they are grouped before any share is
-    worked out.
+    worked out. These groups grow with the texts, far beyond what the size of the
+    compressed terms lets Spark expect, so they are merged with the pairs of
+    sources and never broadcast.
     """
 
     def side(name: str) -> DataFrame:
@@ -105,7 +107,7 @@ def _against_all_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
     used = kept.select("lang", F.inline("by_source"), "by_source").withColumnsRenamed({"source": "source_a", "occurrences": "occurrences_a"})
     # A term that one source uses counts against the other's unused share.
     levels = used.groupBy("lang", "source_a", "occurrences_a").agg(F.count(F.lit(1)).alias("n"))
-    levels = levels.join(pairs, ["lang", "source_a"]).withColumn("p", share_of("a"))
+    levels = levels.hint("merge").join(pairs, ["lang", "source_a"]).withColumn("p", share_of("a"))
     forth = divergence(F.col("p"), F.col("unused_b")) - neither
     back = divergence(F.col("unused_b"), F.col("p")) - divergence(F.col("unused_b"), F.col("unused_a"))
     alone = levels.select("lang", "source_a", "source_b", (F.col("n") * forth).alias("value")).unionAll(
@@ -116,7 +118,7 @@ def _against_all_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
     both = used.select("lang", "source_a", "occurrences_a", F.inline("by_source")).where("source_a <> source")
     both = both.withColumnsRenamed({"source": "source_b", "occurrences": "occurrences_b"})
     both = both.groupBy("lang", "source_a", "source_b", "occurrences_a", "occurrences_b").agg(F.count(F.lit(1)).alias("n"))
-    both = both.join(pairs, ["lang", "source_a", "source_b"]).withColumns({"p": share_of("a"), "q": share_of("b")})
+    both = both.hint("merge").join(pairs, ["lang", "source_a", "source_b"]).withColumns({"p": share_of("a"), "q": share_of("b")})
     real = divergence(F.col("p"), F.col("q")) - divergence(F.col("p"), F.col("unused_b")) - divergence(F.col("unused_a"), F.col("q")) + neither
     together = both.select("lang", "source_a", "source_b", (F.col("n") * real).alias("value"))
     return base.unionAll(alone).unionAll(together).groupBy("lang", "source_a", "source_b").agg(F.sum("value").alias("value"))

@@ -72,3 +72,9 @@ def test_shares_of_very_many_occurrences_are_exact(spark):
 
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_of_terms_are_never_broadcast(spark, capsys):
+    found = source_divergence(spark.createDataFrame(made_up_documents(), SCHEMA), 1)
+    found.explain()
+    assert not re.search(r"BroadcastExchange.*\n.*HashAggregate\(.*occurrences_a", capsys.readouterr().out)
