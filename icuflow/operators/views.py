@@ -47,15 +47,23 @@ def sofa_lab_analytics_view(
 
     dim_stay may repeat a stay; identical (stay_id, first_careunit, intime)
     copies count once, distinct versions give one row each.
+
+    Patients and admissions are looked up once for each admission with labs.
+    The fact comes out of its own last join arranged by admission, so the labs
+    need not be shuffled again for this; only stays are matched lab by lab.
     """
-    patients = dim_patient.select("patient_sk", "gender", "anchor_age")
-    admissions = dim_admission.select("admission_sk", "admission_type", "admission_location")
+    patients = dim_patient.select("subject_id", F.col("patient_sk").alias("_patient_sk"), "gender", "anchor_age")
+    admissions = dim_admission.select("hadm_id", F.col("admission_sk").alias("_admission_sk"), "admission_type", "admission_location")
     stays = dim_stay.select("stay_sk", "stay_id", "first_careunit", "intime").distinct()
-    joined = (
-        fact.join(patients, "patient_sk", "left")
-        .join(admissions, "admission_sk", "left")
-        .join(stays, "stay_sk", "left")
+    known = fact.select("subject_id", "hadm_id").distinct().join(patients, "subject_id", "left").join(admissions, "hadm_id", "left")
+    known = known.withColumnsRenamed({"subject_id": "_k_subject", "hadm_id": "_k_hadm"})
+    same_admission = F.col("subject_id").eqNullSafe(F.col("_k_subject")) & F.col("hadm_id").eqNullSafe(F.col("_k_hadm"))
+    of_patient, of_admission = F.col("patient_sk") == F.col("_patient_sk"), F.col("admission_sk") == F.col("_admission_sk")
+    joined = fact.join(known, same_admission, "left").withColumns(
+        {c: F.when(of_patient, F.col(c)) for c in ("gender", "anchor_age")}
+        | {c: F.when(of_admission, F.col(c)) for c in ("admission_type", "admission_location")}
     )
+    joined = joined.join(stays, "stay_sk", "left")
     return joined.select(
         "labevent_id",
         "subject_id",

@@ -1,6 +1,7 @@
 """Published analytics views show the tables as they are when the job runs."""
 
 import datetime as dt
+import re
 
 from icuflow.plans import jobs
 from icuflow.plans.derived import Derived
@@ -39,3 +40,17 @@ def test_refresh_publishes_views_with_staged_labs(spark, data_root, tmp_path):
     view = spark.table("v_sepsis_analytics")
     assert view.where(f"hadm_id = {before.hadm_id}").first().renal_score == 4
     assert spark_rows(view.select(*candidates.columns))[1] == spark_rows(candidates)[1]
+
+
+def test_lab_view_shuffles_whole_labs_once_per_key(spark, data_root, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        jobs.sofa_lab_analytics_view(spark, f"{data_root}/sf0.001", "v_test_labs").explain("formatted")
+    finally:
+        spark.conf.set(limit, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    keys = [re.sub(r"#\d+L?", "", key) for columns, key in shuffled if "valuenum#" in columns]
+    # By lab, by admission and by stay.
+    assert len(keys) == len(set(keys)) == 3, keys
